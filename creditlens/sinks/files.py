@@ -23,6 +23,12 @@ CSV_OPTIONS = {
 }
 
 
+# Readers use this as the null marker, so that an unquoted empty field reads as
+# NULL while a quoted empty field ("") reads as the empty string.
+NULL_MARK = "\u0000"
+CSV_READ_OPTIONS = {**CSV_OPTIONS, "nullValue": NULL_MARK, "emptyValue": ""}
+
+
 def export_report_csv(report: DataFrame, path: str, order_by: Sequence[Column] | None = None) -> str:
     """Write a report as quoted CSV without a header, in sorted order.
 
@@ -51,5 +57,5 @@ def write_delimited(df: DataFrame, path: str, header: bool = False) -> str:
 
 def read_delimited(spark: SparkSession, path: str, schema: T.StructType, header: bool = False) -> DataFrame:
     """Read text written by :func:`write_delimited`."""
-    return (spark.read.schema(schema).options(**CSV_OPTIONS)
-            .option("header", str(header).lower()).option("emptyValue", "").csv(path))
+    return (spark.read.schema(schema).options(**CSV_READ_OPTIONS)
+            .option("header", str(header).lower()).csv(path))
