@@ -142,6 +142,48 @@ def any_full_price_non_borrowers(orders: DataFrame, loans: DataFrame) -> DataFra
     return full_price.join(borrowers, "uid", "left_anti")
 
 
+def all_segments(orders: DataFrame, loans: DataFrame, loan_sums: DataFrame,
+                 monthly_min: float = 2, itemized_min: float = 0.2) -> DataFrame:
+    """(segment, uid) for all four segments from one pass over each table.
+
+    The three tables are projected onto one shape and aggregated once by uid,
+    so each table is scanned once and shuffled once (after map-side
+    combining), however many segments are derived.
+    """
+    money = MONEY
+    null_m = F.lit(None).cast(money)
+    null_i = F.lit(None).cast("int")
+    names = ["uid", "spent_m", "discounts", "spent_i", "full_price", "borrowed_i", "has_loan", "borrowed_m"]
+
+    def shaped(df: DataFrame, **cols) -> DataFrame:
+        defaults = {"spent_m": null_m, "discounts": null_m, "spent_i": null_m, "full_price": null_i,
+                    "borrowed_i": null_m, "has_loan": null_i, "borrowed_m": null_m}
+        return df.select(F.col("uid"), *[cols.get(n, defaults[n]).alias(n) for n in names[1:]])
+
+    counted_line = F.col("qty").isNotNull() & F.col("discount").isNotNull()
+    rows = (
+        shaped(orders, spent_m=exact_net_amount(), discounts=exact("discount"),
+               spent_i=F.when(counted_line, exact_net_amount(missing_price="zero")),
+               full_price=F.when(F.col("discount") == 0, F.lit(1)))
+        .unionByName(shaped(loans, borrowed_i=exact("loan_amount"), has_loan=F.lit(1)))
+        .unionByName(shaped(loan_sums, borrowed_m=exact("loan_sum")))
+    )
+    per_user = rows.groupBy("uid").agg(
+        F.sum("spent_m").alias("spent_m"), F.sum("discounts").alias("discounts"),
+        F.sum("spent_i").alias("spent_i"), F.max("full_price").alias("full_price"),
+        F.sum("borrowed_i").alias("borrowed_i"), F.max("has_loan").alias("has_loan"),
+        F.sum("borrowed_m").alias("borrowed_m"), F.count("borrowed_m").alias("loan_sum_rows"))
+    m_min, i_min = F.lit(monthly_min).cast(money), F.lit(itemized_min).cast(money)
+    labels = F.array(
+        F.when((F.col("borrowed_m") > m_min) & (F.col("spent_m") > F.col("borrowed_m")),
+               F.lit(OUTSPENDERS_MONTHLY)),
+        F.when((F.col("discounts") == 0) & (F.col("loan_sum_rows") == 0), F.lit(NEVER_DISCOUNTED)),
+        F.when((F.col("borrowed_i") > i_min) & (F.col("spent_i") > F.col("borrowed_i")),
+               F.lit(OUTSPENDERS_ITEMIZED)),
+        F.when((F.col("full_price") == 1) & F.col("has_loan").isNull(), F.lit(FULL_PRICE)))
+    return per_user.select(F.explode(F.array_compact(labels)).alias("segment"), "uid")
+
+
 def segment_sizes(spark: SparkSession, segments: dict[str, DataFrame]) -> DataFrame:
     """(segment, users): the number of distinct uids per named segment, 0 when empty."""
     names = spark.createDataFrame([(name,) for name in segments], "segment string")
@@ -185,15 +227,12 @@ def any_full_price_non_borrowers_job(spark: SparkSession, data_dir: str) -> Data
 
 def segment_sizes_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sizes of all four segments with their default thresholds (2 and 0.2)."""
-    orders = _orders(spark, data_dir)
-    loans = read_table(spark, data_dir, "t_loan")
-    monthly = monthly_segments(orders, read_table(spark, data_dir, "t_loan_sum"))
-    return segment_sizes(spark, {
-        OUTSPENDERS_MONTHLY: monthly.filter(F.col("segment") == OUTSPENDERS_MONTHLY),
-        NEVER_DISCOUNTED: monthly.filter(F.col("segment") == NEVER_DISCOUNTED),
-        OUTSPENDERS_ITEMIZED: outspenders_itemized(orders, loans),
-        FULL_PRICE: any_full_price_non_borrowers(orders, loans),
-    })
+    members = all_segments(_orders(spark, data_dir), read_table(spark, data_dir, "t_loan", ["uid", "loan_amount"]),
+                           read_table(spark, data_dir, "t_loan_sum", ["uid", "loan_sum"]))
+    names = spark.createDataFrame([(name,) for name in SEGMENTS], "segment string")
+    counts = members.groupBy("segment").agg(F.count(F.lit(1)).alias("users"))
+    return (names.join(counts, "segment", "left")
+            .select("segment", F.coalesce("users", F.lit(0)).cast("bigint").alias("users")))
 
 
 def main(argv: list[str] | None = None) -> int:

@@ -62,3 +62,18 @@ def test_segments_on_small_cases(spark):
     assert full_price == {2, 3, 9}  # user 7 has a loan with a NULL amount, which still counts
     bad_lines, bad_loans = segments.itemized_rejects(orders, loans)
     assert bad_lines.count() == 1 and bad_loans.count() == 1
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd_dir"])
+def test_one_pass_segments_equal_the_separate_ones(spark, request, which):
+    from creditlens.sources.tables import read_table
+    data_dir = request.getfixturevalue(which)
+    orders = read_table(spark, data_dir, "t_order", ["uid", "price", "qty", "discount"])
+    loans = read_table(spark, data_dir, "t_loan")
+    sums = read_table(spark, data_dir, "t_loan_sum")
+    together = {(r.segment, r.uid) for r in segments.all_segments(orders, loans, sums).collect()}
+    apart = {(r.segment, r.uid) for r in segments.monthly_segments(orders, sums).collect()}
+    apart |= {("outspenders_itemized", r.uid) for r in segments.outspenders_itemized(orders, loans).collect()}
+    apart |= {("any_full_price_non_borrowers", r.uid)
+              for r in segments.any_full_price_non_borrowers(orders, loans).collect()}
+    assert together == apart and together
