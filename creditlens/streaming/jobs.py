@@ -167,21 +167,31 @@ def enriched_spend_from_table(spark: SparkSession, data_dir: str, min_batches: i
     return _enriched_rows(f"{base}/counters", spark)
 
 
-def read_topic_messages(spark: SparkSession, data_dir: str, topics: str = "t_click,t_order3",
-                        out: str | None = None, checkpoint: str | None = None) -> DataFrame:
-    """Subscribe to ``topics`` (comma-separated) as a stream and capture each
-    offset once, as received, in a Parquet table; resume from ``checkpoint``."""
-    base = work_dir(spark, "read_topic_messages")
-    out = out or f"{base}/messages"
-    captured = _topic_stream(spark, data_dir, topics).select(
-        "topic", "topic_partition", "topic_offset", "key", "value")
+def capture_topics(spark: SparkSession, source: str, topics: str, out: str, checkpoint: str,
+                   max_files_per_trigger: int | None = None) -> DataFrame:
+    """Stream ``topics`` (comma-separated) from a topic log folder into a Parquet
+    table, each offset once, and return the table.
+
+    The file sink commits each micro-batch exactly once; running again with the
+    same ``checkpoint`` resumes at the first unread file.
+    """
+    messages = distinct_offsets(read_topic_log(spark, source, topics, max_files_per_trigger=max_files_per_trigger))
+    captured = messages.select("topic", "topic_partition", "topic_offset", "key", "value")
     query = (captured.writeStream.format("parquet").option("path", out)
-             .option("checkpointLocation", checkpoint or f"{base}/cp")
-             .trigger(availableNow=True).start())
+             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     query.awaitTermination()
     return spark.read.parquet(out)
 
 
+def read_topic_messages(spark: SparkSession, data_dir: str, topics: str = "t_click,t_order3",
+                        out: str | None = None, checkpoint: str | None = None) -> DataFrame:
+    """Subscribe to ``topics`` of the raw topic log as a stream and capture each
+    offset once, as received."""
+    base = work_dir(spark, "read_topic_messages")
+    return capture_topics(spark, table_path(data_dir, TOPIC_LOG), topics,
+                          out or f"{base}/messages", checkpoint or f"{base}/cp")
+
+
 def quarantine_bad_messages(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Messages of the click, JSON order and enriched order topics that the
     running totals cannot use, once per offset, saved to a quarantine table."""

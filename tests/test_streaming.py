@@ -117,3 +117,17 @@ def test_stream_dimension_counts_match_oracle(spark, sf001, scratch):
     assert assert_same_rows(got, stream_visits.STREAM_DIMENSION_COUNTS_SQL, sf001) > 0
     again = stream_visits.upsert_stream_dimension_counts(spark, sf001, root=f"{scratch}/t", checkpoint=f"{scratch}/cp")
     assert got.exceptAll(again).count() == 0 and again.exceptAll(got).count() == 0
+
+
+def test_capture_resumes_at_the_next_unread_file(spark, sf0001, scratch):
+    from creditlens.sources.tables import table_path
+    log = spark.read.parquet(table_path(sf0001, "topic_messages"))
+    log.filter("topic_partition % 2 = 0").write.parquet(f"{scratch}/log/part=a")
+    first = jobs.capture_topics(spark, f"{scratch}/log", "t_click,t_order3", f"{scratch}/out", f"{scratch}/cp")
+    n_first = first.count()
+    log.filter("topic_partition % 2 = 1").write.parquet(f"{scratch}/log/part=b")
+    again = jobs.capture_topics(spark, f"{scratch}/log", "t_click,t_order3", f"{scratch}/out", f"{scratch}/cp")
+    expected = (log.filter("topic IN ('t_click', 't_order3')")
+                .select("topic", "topic_partition", "topic_offset", "key", "value").distinct())
+    assert 0 < n_first < again.count() == expected.count()
+    assert again.exceptAll(expected).count() == 0
