@@ -32,6 +32,8 @@ def register_external_table(spark: SparkSession, database: str, table: str, loca
                             options: Mapping[str, str] | None = None) -> str:
     """Create ``database.table`` over ``location`` if it does not exist yet.
 
+    An existing table keeps its definition; if it points at another folder it
+    is moved to ``location``, so a job never reads an earlier run's files.
     Text tables use this package's CSV formats; ``header`` skips one header
     line per file.
     """
@@ -41,13 +43,32 @@ def register_external_table(spark: SparkSession, database: str, table: str, loca
     opts.update(options or {})
     option_sql = ", ".join(f"{_quote(k)} {_quote(v)}" for k, v in opts.items())
     name = f"`{database}`.`{table}`"
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({schemas.ddl(schema)}) USING {fmt} "
-              + (f"OPTIONS ({option_sql}) " if option_sql else "")
-              + f"LOCATION {_quote(location)}")
+    if spark.catalog.tableExists(f"{database}.{table}"):
+        if _location(spark, name) != _location_of_path(spark, location):
+            spark.sql(f"ALTER TABLE {name} SET LOCATION {_quote(location)}")
+    else:
+        spark.sql(f"CREATE TABLE {name} ({schemas.ddl(schema)}) USING {fmt} "
+                  + (f"OPTIONS ({option_sql}) " if option_sql else "")
+                  + f"LOCATION {_quote(location)}")
     spark.sql(f"REFRESH TABLE {name}")
     return f"{database}.{table}"
 
 
+def _location(spark: SparkSession, name: str) -> str | None:
+    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {name}").collect()
+    for row in rows:
+        if row[0] == "Location":
+            return row[1].rstrip("/")
+    return None
+
+
+def _location_of_path(spark: SparkSession, path: str) -> str:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.makeQualified(hpath).toString().rstrip("/")
+
+
 def land_tables(spark: SparkSession, tables: Mapping[str, DataFrame], dest: str, database: str) -> DataFrame:
     """Write each table to ``dest/<name>`` as Parquet, register it in
     ``database`` and return (table_name, landed_rows) read through the catalog."""

@@ -112,3 +112,11 @@ def test_positional_reader_reads_back_the_orders(spark, sf0001, scratch):
     rows, rejects = text.read_positional(spark, f"{scratch}/o", schemas.ORDER)
     assert rejects.count() == 0
     assert rows.exceptAll(orders).count() == 0 and orders.exceptAll(rows).count() == 0
+
+
+def test_registration_follows_the_requested_folder(spark, sf0001, sf001, scratch):
+    small = {r.table_name: r.landed_rows for r in warehouse.land_and_register_tables(
+        spark, sf0001, f"{scratch}/a", database="moving_check").collect()}
+    large = {r.table_name: r.landed_rows for r in warehouse.land_and_register_tables(
+        spark, sf001, f"{scratch}/b", database="moving_check").collect()}
+    assert large["t_order"] == read_table(spark, sf001, "t_order").count() > small["t_order"]
