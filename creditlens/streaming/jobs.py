@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from creditlens.operators.keyed import KEYED_USERS_SQL, read_keyed_users
 from creditlens.plans import feeds
@@ -42,13 +43,21 @@ def _run(totals_df: DataFrame, spec: totals.CounterSpec, store: str, checkpoint:
     query.awaitTermination()
 
 
-def _quarantine(messages: DataFrame, out: str, checkpoint: str) -> None:
-    """Write rejected messages of a stream to a Parquet quarantine table (exactly once)."""
+def _start_quarantine(messages: DataFrame, out: str, checkpoint: str) -> StreamingQuery:
+    """Start writing rejected messages of a stream to a Parquet quarantine table (exactly once)."""
     rejected = decode.rejects(messages).select(
         "topic", "topic_partition", "topic_offset", "key", "value", "reason")
-    query = (rejected.writeStream.format("parquet").option("path", out)
-             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
-    query.awaitTermination()
+    return (rejected.writeStream.format("parquet").option("path", out)
+            .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+
+
+def _run_with_quarantine(messages: DataFrame, totals_df: DataFrame, spec: totals.CounterSpec,
+                         store: str, checkpoint: str) -> None:
+    """Run the totals and the quarantine of one topic side by side until both finish."""
+    queries = [totals.run_to_counters(totals_df, spec, store, f"{checkpoint}/totals"),
+               _start_quarantine(messages, f"{store}/quarantine", f"{checkpoint}/quarantine")]
+    for query in queries:
+        query.awaitTermination()
 
 
 def _paths(spark: SparkSession, name: str, store: str | None) -> tuple[str, str]:
@@ -79,8 +88,7 @@ def stream_page_clicks(spark: SparkSession, data_dir: str, store: str | None = N
     store, cp = _paths(spark, "stream_page_clicks", store)
     cp = checkpoint or cp
     messages = _topic_stream(spark, data_dir, "t_click")
-    _run(totals.page_click_totals(messages), totals.click_counters(), store, f"{cp}/totals")
-    _quarantine(messages, f"{store}/quarantine", f"{cp}/quarantine")
+    _run_with_quarantine(messages, totals.page_click_totals(messages), totals.click_counters(), store, cp)
     return _click_rows(store, spark)
 
 
@@ -92,8 +100,7 @@ def stream_spend_by_age(spark: SparkSession, data_dir: str, store: str | None =
     cp = checkpoint or cp
     messages = _topic_stream(spark, data_dir, "t_order3")
     ages = user_ages_snapshot(spark, data_dir)
-    _run(totals.spend_by_age_totals(messages, ages), totals.spend_counters(), store, f"{cp}/totals")
-    _quarantine(messages, f"{store}/quarantine", f"{cp}/quarantine")
+    _run_with_quarantine(messages, totals.spend_by_age_totals(messages, ages), totals.spend_counters(), store, cp)
     return _spend_rows(store, spark)
 
 
@@ -104,8 +111,7 @@ def stream_enriched_spend(spark: SparkSession, data_dir: str, store: str | None
     store, cp = _paths(spark, "stream_enriched_spend", store)
     cp = checkpoint or cp
     messages = _topic_stream(spark, data_dir, "t_order2")
-    _run(totals.enriched_spend_totals(messages), totals.enriched_counters(), store, f"{cp}/totals")
-    _quarantine(messages, f"{store}/quarantine", f"{cp}/quarantine")
+    _run_with_quarantine(messages, totals.enriched_spend_totals(messages), totals.enriched_counters(), store, cp)
     return _enriched_rows(store, spark)
 
 
