@@ -65,3 +65,25 @@ def test_saved_report_is_sorted_headerless_quoted_csv(spark, sf0001, scratch):
     assert not lines[0].startswith('"age"')
     first_age = lines[0].split(",")[0].strip('"')
     assert first_age == str(expected[0].age)
+
+
+def test_reports_ignore_partitioning(spark, sf001):
+    from creditlens.operators.keyed import read_keyed_users
+    from creditlens.sources.tables import read_table
+    orders = read_table(spark, sf001, "t_order", ["uid", "buy_time", "price", "qty", "discount"])
+    users = read_keyed_users(spark, sf001, ["age"])
+    one = {(r.age, r.buy_time): r.total_price for r in reports.spend_by_age_day(orders, users).collect()}
+    other = {(r.age, r.buy_time): r.total_price
+             for r in reports.spend_by_age_day(orders.repartition(13), users.repartition(5)).collect()}
+    assert one.keys() == other.keys()
+    for k in one:
+        assert (one[k] is None and other[k] is None) or abs(one[k] - other[k]) <= 1e-6 * max(1.0, abs(one[k]))
+
+
+def test_first_row_per_uid_ignores_partitioning(spark, odd_dir):
+    from creditlens.operators.keyed import keyed_users
+    from creditlens.sources.tables import read_table
+    raw = read_table(spark, odd_dir, "t_user", with_input_order=True)
+    a = keyed_users(raw)
+    b = keyed_users(raw.repartition(11, "sex"))
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0

@@ -131,3 +131,10 @@ def test_capture_resumes_at_the_next_unread_file(spark, sf0001, scratch):
                 .select("topic", "topic_partition", "topic_offset", "key", "value").distinct())
     assert 0 < n_first < again.count() == expected.count()
     assert again.exceptAll(expected).count() == 0
+
+
+def test_clicks_sum_to_distinct_non_null_messages(spark, sf001):
+    total = sum(r.clicks for r in jobs.stream_page_clicks(spark, sf001).collect())
+    expected = duckdb_frame("SELECT count(*) AS n FROM (SELECT DISTINCT topic, topic_partition, topic_offset, value "
+                            "FROM topic_messages WHERE topic = 't_click') WHERE value IS NOT NULL", sf001).n[0]
+    assert total == expected
