@@ -51,11 +51,23 @@ def _start_quarantine(messages: DataFrame, out: str, checkpoint: str) -> Streami
             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
 
 
-def _run_with_quarantine(messages: DataFrame, totals_df: DataFrame, spec: totals.CounterSpec,
-                         store: str, checkpoint: str) -> None:
-    """Run the totals and the quarantine of one topic side by side until both finish."""
-    queries = [totals.run_to_counters(totals_df, spec, store, f"{checkpoint}/totals"),
-               _start_quarantine(messages, f"{store}/quarantine", f"{checkpoint}/quarantine")]
+def _start_with_quarantine(topic: str, messages: DataFrame, totals_df: DataFrame, spec: totals.CounterSpec,
+                           store: str, checkpoint: str) -> list[StreamingQuery]:
+    """Start the totals and the quarantine of one topic side by side.
+
+    Each topic has its own quarantine folder: a file sink keeps its commit log
+    in its folder, so two streams must never share one.
+    """
+    return [totals.run_to_counters(totals_df, spec, store, f"{checkpoint}/totals"),
+            _start_quarantine(messages, quarantine_path(store, topic), f"{checkpoint}/quarantine")]
+
+
+def quarantine_path(store: str, topic: str) -> str:
+    """Where the streaming jobs keep the rejected messages of ``topic``."""
+    return f"{store.rstrip('/')}/quarantine/topic={topic}"
+
+
+def _await(queries: list[StreamingQuery]) -> None:
     for query in queries:
         query.awaitTermination()
 
@@ -81,14 +93,31 @@ def _enriched_rows(store: str, spark: SparkSession) -> DataFrame:
             .select(F.col("field").alias("age"), F.col("value").alias("total")))
 
 
+def start_page_clicks(spark: SparkSession, data_dir: str, store: str, checkpoint: str) -> list[StreamingQuery]:
+    messages = _topic_stream(spark, data_dir, "t_click")
+    return _start_with_quarantine("t_click", messages, totals.page_click_totals(messages), totals.click_counters(),
+                                  store, checkpoint)
+
+
+def start_spend_by_age(spark: SparkSession, data_dir: str, store: str, checkpoint: str) -> list[StreamingQuery]:
+    messages = _topic_stream(spark, data_dir, "t_order3")
+    ages = user_ages_snapshot(spark, data_dir)
+    return _start_with_quarantine("t_order3", messages, totals.spend_by_age_totals(messages, ages), totals.spend_counters(),
+                                  store, checkpoint)
+
+
+def start_enriched_spend(spark: SparkSession, data_dir: str, store: str, checkpoint: str) -> list[StreamingQuery]:
+    messages = _topic_stream(spark, data_dir, "t_order2")
+    return _start_with_quarantine("t_order2", messages, totals.enriched_spend_totals(messages), totals.enriched_counters(),
+                                  store, checkpoint)
+
+
 def stream_page_clicks(spark: SparkSession, data_dir: str, store: str | None = None,
                        checkpoint: str | None = None) -> DataFrame:
     """Clicks per page from the raw click topic, kept in hash ``click+``;
     NULL messages go to a quarantine table."""
     store, cp = _paths(spark, "stream_page_clicks", store)
-    cp = checkpoint or cp
-    messages = _topic_stream(spark, data_dir, "t_click")
-    _run_with_quarantine(messages, totals.page_click_totals(messages), totals.click_counters(), store, cp)
+    _await(start_page_clicks(spark, data_dir, store, checkpoint or cp))
     return _click_rows(store, spark)
 
 
@@ -97,10 +126,7 @@ def stream_spend_by_age(spark: SparkSession, data_dir: str, store: str | None =
     """Net spend per age band from the raw JSON order topic, kept in hash
     ``uses::total`` as fields ``buy:<age>``; rejects go to a quarantine table."""
     store, cp = _paths(spark, "stream_spend_by_age", store)
-    cp = checkpoint or cp
-    messages = _topic_stream(spark, data_dir, "t_order3")
-    ages = user_ages_snapshot(spark, data_dir)
-    _run_with_quarantine(messages, totals.spend_by_age_totals(messages, ages), totals.spend_counters(), store, cp)
+    _await(start_spend_by_age(spark, data_dir, store, checkpoint or cp))
     return _spend_rows(store, spark)
 
 
@@ -109,9 +135,7 @@ def stream_enriched_spend(spark: SparkSession, data_dir: str, store: str | None
     """Sum of the enriched feed's amounts per age text from the raw topic, kept
     in hash ``buy+``; rejects go to a quarantine table."""
     store, cp = _paths(spark, "stream_enriched_spend", store)
-    cp = checkpoint or cp
-    messages = _topic_stream(spark, data_dir, "t_order2")
-    _run_with_quarantine(messages, totals.enriched_spend_totals(messages), totals.enriched_counters(), store, cp)
+    _await(start_enriched_spend(spark, data_dir, store, checkpoint or cp))
     return _enriched_rows(store, spark)
 
 
@@ -120,9 +144,9 @@ def read_counters(spark: SparkSession, data_dir: str, store: str | None = None)
     return every counter: (hash_key, field, value)."""
     base = work_dir(spark, "counter_store")
     store = store or f"{base}/counters"
-    stream_page_clicks(spark, data_dir, store, f"{base}/clicks")
-    stream_spend_by_age(spark, data_dir, store, f"{base}/spend")
-    stream_enriched_spend(spark, data_dir, store, f"{base}/enriched")
+    _await(start_page_clicks(spark, data_dir, store, f"{base}/clicks")
+           + start_spend_by_age(spark, data_dir, store, f"{base}/spend")
+           + start_enriched_spend(spark, data_dir, store, f"{base}/enriched"))
     return counters.read_counters(spark, store, [totals.CLICK_HASH, totals.SPEND_HASH, totals.ENRICHED_HASH])
 
 

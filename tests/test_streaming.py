@@ -37,8 +37,13 @@ def test_replayed_batch_changes_nothing(spark, scratch):
     assert got == [("click+", "0", 1.0), ("click+", "7", 3.0)]
 
 
-def test_read_counters_matches_oracle(spark, sf0001):
-    assert assert_same_rows(jobs.read_counters(spark, sf0001), jobs.READ_COUNTERS_SQL, sf0001) > 0
+def test_read_counters_matches_oracle(spark, sf0001, scratch):
+    store = f"{scratch}/store"
+    assert assert_same_rows(jobs.read_counters(spark, sf0001, store), jobs.READ_COUNTERS_SQL, sf0001) > 0
+    quarantined = {t: spark.read.parquet(jobs.quarantine_path(store, t)).count()
+                   for t in ("t_click", "t_order3", "t_order2")}
+    expected = jobs.quarantine_bad_messages(spark, sf0001, out=f"{scratch}/q").groupBy("topic").count().collect()
+    assert quarantined == {r.topic: r["count"] for r in expected}
 
 
 def test_click_messages_edge_cases(spark):
