@@ -34,9 +34,10 @@ def exact_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: st
     text = F.coalesce(F.col(text_column), F.lit(""))
     rows = docs.select(F.col(id_column).alias("doc_id"), (normalise or (lambda c: c))(text).alias("content"),
                        F.pmod(F.xxhash64(id_column), F.lit(SALTS)).cast("int").alias("salt"))
-    in_order = rows.repartitionByRange("content", "salt")
+    # Splitters are sampled from the texts' beginnings, as whole texts would pile up on the driver.
+    in_order = rows.withColumn("beginning", F.substring("content", 1, 64)).repartitionByRange("beginning", "salt")
     order = F.col("doc_id").desc() if keep == "smallest" else F.col("doc_id").asc()
-    run = Window.partitionBy("content", "salt").orderBy(order)
+    run = Window.partitionBy("beginning", "salt", "content").orderBy(order)
     # Both functions look at neighbouring rows only, so a long run needs no memory.
     marked = stored(in_order.select(
         "doc_id", "salt", F.sha2("content", 256).alias("text_sha256"),
