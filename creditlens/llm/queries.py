@@ -7,16 +7,26 @@ from pyspark.sql import functions as F
 
 from creditlens.llm import bpe
 from creditlens.llm.exact_duplicates import exact_duplicates
+from creditlens.llm.html_text import main_texts
 from creditlens.llm.licenses import scan_licenses
 from creditlens.llm.mixing import mix_sources
 from creditlens.llm.near_duplicates import near_duplicates
 from creditlens.llm.sanitise import FORMS, TERM, personal_data
+from creditlens.llm.toxicity import fit_toxicity, score_toxicity
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is toxic.  A quarter of the labels is held out for measuring the score."""
+    docs, labels = _table(spark, data_dir, "documents"), _table(spark, data_dir, "labels")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    scores = score_toxicity(docs, fit_toxicity(docs, labels.where(~held_out)))
+    return scores.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
 def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where every document holds personal data or a term that discloses it, with counts by kind."""
     found = personal_data(_table(spark, data_dir, "documents"))
@@ -55,3 +65,8 @@ def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
         "ids_sha256": F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), " "), 256)})
     return bpe.decode(encoded, ranks, keep=("doc_id", "n_tokens", "ids_sha256")).select(
         "doc_id", "n_tokens", "ids_sha256", F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    return main_texts(_table(spark, data_dir, "pages")).withColumn("n_chars", F.length("text").cast("long"))
