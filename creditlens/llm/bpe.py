@@ -224,23 +224,23 @@ def read_ranks(name: str = "byte_bpe_50k.tiktoken", folder: str | None = None) -
         return file.read()
 
 
-def encode(docs: DataFrame, rank_file: bytes, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """Encode whole texts: ``doc_id``, ``token_ids`` and ``token_starts`` (byte offsets), one row per document.
+def encode(docs: DataFrame, rank_file: bytes, text_column: str = "text", keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
+    """Encode whole texts: the columns of ``keep``, ``token_ids`` and ``token_starts`` (byte offsets).
 
     Strings that look like special tokens are ordinary text.  A NULL or empty text has no tokens.
     The vocabulary is of fixed size and goes to the workers with the code.
     """
     shared = docs.sparkSession.sparkContext.broadcast(rank_file)
-    kind = dict(docs.dtypes)[id_column]
+    kinds = dict(docs.dtypes)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for piece in pieces(batch, "text"):
-                ids, starts = encode_texts(piece.column("text"), shared.value)
-                yield pa.RecordBatch.from_arrays([piece.column("doc_id"), ids, starts], ["doc_id", "token_ids", "token_starts"])
+            for piece in pieces(batch, "_text"):
+                ids, starts = encode_texts(piece.column("_text"), shared.value)
+                yield pa.RecordBatch.from_arrays([*(piece.column(c) for c in keep), ids, starts], [*keep, "token_ids", "token_starts"])
 
-    return docs.select(F.col(id_column).alias("doc_id"), F.col(text_column).alias("text")).mapInArrow(
-        run, f"doc_id {kind}, token_ids array<int>, token_starts array<int>")
+    return docs.select(*keep, F.col(text_column).alias("_text")).mapInArrow(
+        run, ", ".join(f"{c} {kinds[c]}" for c in keep) + ", token_ids array<int>, token_starts array<int>")
 
 
 def decode(tokens: DataFrame, rank_file: bytes, keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:

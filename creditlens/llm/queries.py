@@ -11,6 +11,7 @@ from creditlens.llm.html_text import main_texts
 from creditlens.llm.licenses import scan_licenses
 from creditlens.llm.mixing import mix_sources
 from creditlens.llm.near_duplicates import near_duplicates
+from creditlens.llm.repeated_passages import remove_repeated_passages
 from creditlens.llm.sanitise import FORMS, TERM, personal_data
 from creditlens.llm.toxicity import fit_toxicity, score_toxicity
 
@@ -47,6 +48,12 @@ def exact_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return exact_duplicates(_table(spark, data_dir, "documents"), keep="largest")
 
 
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document stands in earlier ones, and a digest of the rest."""
+    return remove_repeated_passages(_table(spark, data_dir, "documents")).select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document go into a mix of all sources by weight."""
     return mix_sources(_table(spark, data_dir, "documents")).drop("source")
