@@ -150,7 +150,7 @@ def _repeated_positions(texts: DataFrame, length: int, buckets: int) -> DataFram
                 data, offsets = utf8(piece.column("text"))
                 text, start, count, anchor = anchored_runs(data, offsets, length)
                 half, rows = (anchor >> np.uint64(32)).astype(np.uint32), np.searchsorted(text, np.arange(piece.num_rows + 1))
-                known = [np.frombuffer(b"".join(parts), np.uint32) for parts in piece.column("anchors").to_pylist()]
+                known = [np.frombuffer(b"".join(parts or []), np.uint32) for parts in piece.column("anchors").to_pylist()]
                 kept = np.concatenate([np.zeros(0, bool), *(np.isin(half[a:b], own) for a, b, own in zip(rows, rows[1:], known))])
                 text, start, count, bucket = text[kept], start[kept], count[kept], (anchor[kept] % np.uint64(buckets)).astype(np.int64)
                 docs, out = piece.column("doc_id").to_numpy()[text], []
@@ -191,7 +191,8 @@ def remove_repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_co
     texts = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text"))
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     shared = _shared_anchors(texts, length, math.ceil((size + 1) / ANCHOR_BUCKET))
-    runs = _repeated_positions(texts.join(shared, "doc_id"), length, math.ceil((size + 1) / SUFFIX_BUCKET))
+    # Both joins keep all texts, so Spark shuffles the texts once for the two of them.
+    runs = _repeated_positions(texts.join(shared, "doc_id", "left").select("doc_id", "text", "anchors"), length, math.ceil((size + 1) / SUFFIX_BUCKET))
     made = pa.schema([("doc_id", pa.int64()), ("n_bytes", pa.int64()), ("n_removed", pa.int64()), ("n_spans", pa.int64()), ("kept", pa.binary())])
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
