@@ -113,21 +113,23 @@ def earlier_positions(docs: np.ndarray, starts: np.ndarray, counts: np.ndarray,
     """
     sizes = counts + length - 1
     begin = np.cumsum(sizes) - sizes
-    _, first, same = np.unique(RangeHashes(data)(begin, begin + sizes), return_index=True, return_inverse=True)
+    hashes = RangeHashes(data)
+    _, first, same = np.unique(hashes(begin, begin + sizes), return_index=True, return_inverse=True)
     earliest = np.full(len(first), np.iinfo(np.int64).max)
     np.minimum.at(earliest, same, docs)
 
-    # The suffix array of the distinct snippets' positions, by their bytes, eight at a time.
+    # The suffix array of the distinct snippets' positions: by their first eight bytes, and by a hash of all
+    # of them from there on, which brings equal ones together as well.
     suffixes, owner = spans(begin[first], counts[first]), np.repeat(np.arange(len(first)), counts[first])
     padded = np.append(data, np.zeros(8, np.uint8)).astype(np.uint64)
     words = np.zeros(len(data), np.uint64)
     for k in range(8):
         words = (words << np.uint64(8)) | padded[k:len(data) + k]
-    keys = [words[suffixes + k] for k in (*range(0, length - 7, 8), length - 8)]
-    order = np.lexsort(keys[::-1])
-    differs = np.zeros(max(len(order) - 1, 0), bool)
-    for key in keys:
-        differs |= np.diff(key[order]) != 0
+    order = np.lexsort((hashes(suffixes, suffixes + length), words[suffixes]))
+    differs, ordered = np.zeros(max(len(order) - 1, 0), bool), suffixes[order]
+    for k in (*range(0, length - 7, 8), length - 8):
+        key = words[ordered + k]
+        differs |= key[1:] != key[:-1]
     run = np.cumsum(np.append(False, differs))
     smallest = np.minimum.reduceat(earliest[owner[order]], np.flatnonzero(np.append(True, differs)))
     previous = np.empty(len(order), np.int64)
