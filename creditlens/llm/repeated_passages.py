@@ -28,7 +28,11 @@ LENGTH = 50
 #: Bytes of the short strings that serve as anchors.
 ANCHOR = 18
 #: Bytes of text per bucket of anchors, and per bucket of suffixes.
-ANCHOR_BUCKET, SUFFIX_BUCKET = 48 << 20, 8 << 20
+ANCHOR_BUCKET, SUFFIX_BUCKET = 32 << 20, 4 << 20
+#: Fewest buckets, so that small inputs keep all cores busy, too.
+BUCKETS = 32
+#: Positions or bytes that are expanded at once.
+AT_ONCE = 1 << 20
 _PLACE = np.uint64((1 << 31) - 1)
 
 
@@ -105,40 +109,57 @@ def _shared_anchors(texts: DataFrame, length: int, buckets: int) -> DataFrame:
         tell, "doc_id long, anchors binary").groupBy("doc_id").agg(F.collect_list("anchors").alias("anchors"))
 
 
-def earlier_positions(docs: np.ndarray, starts: np.ndarray, counts: np.ndarray, data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """Documents and positions whose ``length`` bytes also start in an earlier document.
+def _portions(sizes: np.ndarray) -> Iterator[slice]:
+    """Cut a list of things of these sizes into slices of about AT_ONCE."""
+    part = np.cumsum(sizes) // AT_ONCE
+    cuts = np.flatnonzero(np.append(True, np.diff(part) != 0)) if len(part) else []
+    yield from map(slice, cuts, [*cuts[1:], len(sizes)])
+
+
+def earlier_positions(docs: np.ndarray, starts: np.ndarray, counts: np.ndarray, data: np.ndarray, length: int) -> np.ndarray:
+    """Positions whose ``length`` bytes also start in an earlier document, as rows of document, first and last.
 
     Snippet i holds ``counts[i]`` positions of document ``docs[i]`` from ``starts[i]`` on, and its bytes
     reach ``length`` - 1 beyond the last.
     """
     sizes = counts + length - 1
     begin = np.cumsum(sizes) - sizes
-    hashes = RangeHashes(data)
-    _, first, same = np.unique(hashes(begin, begin + sizes), return_index=True, return_inverse=True)
+    names = [np.zeros(0, np.uint64)]
+    for part in _portions(sizes):
+        low = begin[part.start]
+        names.append(RangeHashes(data[low:begin[part.stop - 1] + sizes[part.stop - 1]])(begin[part] - low, begin[part] - low + sizes[part]))
+    _, first, same = np.unique(np.concatenate(names), return_index=True, return_inverse=True)
     earliest = np.full(len(first), np.iinfo(np.int64).max)
     np.minimum.at(earliest, same, docs)
 
     # The suffix array of the distinct snippets' positions: by their first eight bytes, and by a hash of all
     # of them from there on, which brings equal ones together as well.
-    suffixes, owner = spans(begin[first], counts[first]), np.repeat(np.arange(len(first)), counts[first])
-    padded = np.append(data, np.zeros(8, np.uint8)).astype(np.uint64)
+    data, counts_of = data[spans(begin[first], sizes[first])], counts[first]
+    suffixes = spans(np.cumsum(sizes[first]) - sizes[first], counts_of)
     words = np.zeros(len(data), np.uint64)
     for k in range(8):
-        words = (words << np.uint64(8)) | padded[k:len(data) + k]
-    order = np.lexsort((hashes(suffixes, suffixes + length), words[suffixes]))
+        words <<= np.uint64(8)
+        words[:len(data) - k] |= data[k:]
+    order = np.lexsort((RangeHashes(data)(suffixes, suffixes + length), words[suffixes]))
     differs, ordered = np.zeros(max(len(order) - 1, 0), bool), suffixes[order]
     for k in (*range(0, length - 7, 8), length - 8):
         key = words[ordered + k]
         differs |= key[1:] != key[:-1]
-    run = np.cumsum(np.append(False, differs))
-    smallest = np.minimum.reduceat(earliest[owner[order]], np.flatnonzero(np.append(True, differs)))
+    smallest = np.minimum.reduceat(np.repeat(earliest, counts_of)[order], np.flatnonzero(np.append(True, differs)))
     previous = np.empty(len(order), np.int64)
-    previous[order] = smallest[run]
+    previous[order] = smallest[np.cumsum(np.append(False, differs))]
 
-    held = np.cumsum(counts[first]) - counts[first]
-    doc, at = np.repeat(docs, counts), spans(starts, counts)
-    repeated = previous[spans(held[same], counts)] < doc
-    return doc[repeated], at[repeated]
+    held, runs = np.cumsum(counts_of) - counts_of, [np.zeros((0, 3), np.int64)]
+    in_order = np.lexsort((starts, docs))
+    for part in _portions(counts[in_order]):
+        i = in_order[part]
+        doc, at = np.repeat(docs[i], counts[i]), spans(starts[i], counts[i])
+        repeated = previous[spans(held[same[i]], counts[i])] < doc
+        doc, at = doc[repeated], at[repeated]
+        opens = np.flatnonzero(np.append(True, (np.diff(doc) != 0) | (np.diff(at) != 1))[:len(doc)])
+        closes = np.append(opens[1:], len(doc))[:len(opens)] - 1
+        runs.append(np.stack([doc[opens], at[opens], at[closes]], axis=1))
+    return np.concatenate(runs)
 
 
 def _repeated_positions(texts: DataFrame, length: int, buckets: int) -> DataFrame:
@@ -165,15 +186,9 @@ def _repeated_positions(texts: DataFrame, length: int, buckets: int) -> DataFram
                 yield _batch(out, sent)
 
     def match(table: pa.Table) -> pa.Table:
-        doc, at = earlier_positions(_joined(table, "docs", np.int64), _joined(table, "starts", np.int32).astype(np.int64),
-                                    _joined(table, "counts", np.uint8).astype(np.int64), _joined(table, "data", np.uint8), length)
-        order = np.lexsort((at, doc))
-        doc, at = doc[order], at[order]
-        new = np.append(True, (np.diff(doc) != 0) | (np.diff(at) != 1))[:len(doc)]
-        first = np.flatnonzero(new)
-        last = np.append(first[1:], len(doc)) - 1 if len(first) else first
-        runs = np.stack([at[first], at[last]], axis=1).astype(np.int32)
-        return pa.Table.from_batches([_batch(list(_dealt(doc[first], runs)), told)], told)
+        runs = earlier_positions(_joined(table, "docs", np.int64), _joined(table, "starts", np.int32).astype(np.int64),
+                                 _joined(table, "counts", np.uint8).astype(np.int64), _joined(table, "data", np.uint8), length)
+        return pa.Table.from_batches([_batch(list(_dealt(runs[:, 0], runs[:, 1:].astype(np.int32))), told)], told)
 
     return texts.mapInArrow(send, "bucket int, docs binary, starts binary, counts binary, data binary").groupBy("bucket").applyInArrow(
         match, "doc_id long, runs binary").groupBy("doc_id").agg(F.collect_list("runs").alias("runs"))
@@ -192,9 +207,9 @@ def remove_repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_co
         raise ValueError(f"length must be from {ANCHOR} to {ANCHOR + 200}")
     texts = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text"))
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    shared = _shared_anchors(texts, length, math.ceil((size + 1) / ANCHOR_BUCKET))
+    shared = _shared_anchors(texts, length, max(BUCKETS, math.ceil(size / ANCHOR_BUCKET)))
     # Both joins keep all texts, so Spark shuffles the texts once for the two of them.
-    runs = _repeated_positions(texts.join(shared, "doc_id", "left").select("doc_id", "text", "anchors"), length, math.ceil((size + 1) / SUFFIX_BUCKET))
+    runs = _repeated_positions(texts.join(shared, "doc_id", "left").select("doc_id", "text", "anchors"), length, max(BUCKETS, math.ceil(size / SUFFIX_BUCKET)))
     made = pa.schema([("doc_id", pa.int64()), ("n_bytes", pa.int64()), ("n_removed", pa.int64()), ("n_spans", pa.int64()), ("kept", pa.binary())])
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
