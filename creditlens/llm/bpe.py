@@ -36,7 +36,7 @@ FRESH, LETTERS, NUMBERS, OTHERS, OPEN, WHITES, LEFT_1, LEFT_2 = range(8)
 WHITE_SPACE = [*range(0x09, 0x0E), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]
 BLOCK = 128
 #: Distinct pieces a worker remembers before it starts afresh.
-CACHED_PIECES = 1_000_000
+CACHED_PIECES = 300_000
 #: Bytes from which on a piece is merged with a queue.
 LONG_PIECE = 100
 

@@ -94,7 +94,7 @@ class Restorer:
 
     def __init__(self, costs: np.ndarray):
         self.costs = costs
-        self.words_of = functools.lru_cache(maxsize=500_000)(self._words_of)
+        self.words_of = functools.lru_cache(maxsize=150_000)(self._words_of)
 
     def _words_of(self, token: str) -> tuple[str, ...]:
         if token.isalpha() and not REPEATED.search(token):
@@ -210,7 +210,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, id_column: str = "doc_
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = shared.value
         restore = Restorer(known.costs)
-        worth = functools.lru_cache(maxsize=500_000)(lambda word: max(known.weights.get(f, 0.0) for f in _features(word)))
+        worth = functools.lru_cache(maxsize=100_000)(lambda word: max(known.weights.get(f, 0.0) for f in _features(word)))
         for batch in batches:
             for piece in pieces(batch, "text"):
                 evidence = [sum(sorted(map(worth, restore(text or "")), reverse=True)[:TELLING]) for text in piece.column("text").to_pylist()]
