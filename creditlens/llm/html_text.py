@@ -111,8 +111,18 @@ def align(a: list, b: list) -> list:
     return fold(out)
 
 
+def _name(path: str, text: str) -> str:
+    return f"{path}\n{text[:200]}"
+
+
 def page_wrapper(page: str) -> list:
-    return fold([[path, text[:200], "", len(text)] for path, text in read_blocks(page)])
+    """A page's token stream as a wrapper, and the texts that all its pages share."""
+    blocks = read_blocks(page)
+    return [fold([[path, text[:200], "", len(text)] for path, text in blocks]), sorted({_name(*block) for block in blocks})]
+
+
+def merge_wrappers(a: list, b: list) -> list:
+    return [align(a[0], b[0]), sorted({*a[1]} & {*b[1]})]
 
 
 def _region(wrapper: list) -> str:
@@ -127,8 +137,8 @@ def _region(wrapper: list) -> str:
     return max(sorted(weight), key=weight.get, default="")
 
 
-def extract(page: str, region: str, template: frozenset[tuple[str, str]]) -> str:
-    blocks = [(path, text) for path, text in read_blocks(page) if not path.startswith("-") and (path, text[:200]) not in template]
+def extract(page: str, region: str, template: frozenset[str]) -> str:
+    blocks = [(path, text) for path, text in read_blocks(page) if not path.startswith("-") and _name(path, text) not in template]
     inside = [text for path, text in blocks if path == region or path.startswith(region + "/")]
     if not inside:  # a page unlike the others of its host
         own = _region([[path, None, "", len(text)] for path, text in blocks])
@@ -155,12 +165,12 @@ def infer_wrappers(pages: DataFrame) -> DataFrame:
                 for host, part, page in zip(*(piece.column(c).to_pylist() for c in ("host", "part", "html"))):
                     own = page_wrapper(page or "")
                     held = found.get((host, part))
-                    found[host, part] = [held[0] + 1, align(held[1], own)] if held else [1, own]
+                    found[host, part] = [held[0] + 1, merge_wrappers(held[1], own)] if held else [1, own]
             yield batch_of([row(key, held) for key, held in found.items()])
 
     def merge(table: pa.Table) -> pa.Table:
         rows = sorted(table.to_pylist(), key=lambda r: r["wrapper"])
-        both = functools.reduce(align, (json.loads(r["wrapper"]) for r in rows))
+        both = functools.reduce(merge_wrappers, (json.loads(r["wrapper"]) for r in rows))
         return pa.Table.from_batches([batch_of([(rows[0]["host"], 0, sum(r["n_pages"] for r in rows), json.dumps(both))])])
 
     parts = pages.withColumn("part", F.pmod(F.hash("html"), F.lit(PARTS))).select("host", "part", "html").mapInArrow(from_pages, schema)
@@ -180,11 +190,10 @@ def main_texts(pages: DataFrame) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         @functools.lru_cache(maxsize=1000)
         def known(n_pages: int, wrapper: str) -> tuple[str, frozenset]:
-            items = json.loads(wrapper)
-            fixed = {(path, text) for path, text, flags, _ in items if text is not None and not flags}
+            items, same = json.loads(wrapper)
             # Where nothing varies, the pages are copies of one another and show no template.
             varies = any(text is None and not path.startswith("-") for path, text, _, _ in items)
-            return _region(items), frozenset(fixed if n_pages >= PAGES and varies else ())
+            return _region(items), frozenset(same if n_pages >= PAGES and varies else ())
 
         for batch in batches:
             for piece in pieces(batch, "html"):

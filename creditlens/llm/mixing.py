@@ -88,7 +88,7 @@ def mixed_documents(docs: DataFrame, mix: DataFrame, id_column: str = "doc_id")
     Documents stay whole: the one at a source's cut comes along if at least half of it was taken.
     Documents without words add nothing to a mix and are left out.
     """
-    copies = mix.select(F.col("doc_id").alias("_id"), F.round(F.col("taken") / F.col("size")).cast("int").alias("_copies")).where("_copies > 0")
+    copies = mix.select(F.col("doc_id").alias("_id"), F.round(F.try_divide("taken", "size")).cast("int").alias("_copies")).where("_copies > 0")
     return docs.join(copies, F.col(id_column) == F.col("_id")).withColumn(
         "_copy", F.explode(F.sequence(F.lit(1), "_copies"))).select(*[docs[c] for c in docs.columns])
 
