@@ -17,8 +17,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# Exact money: 12 integer digits and 8 decimals per value; sums widen to 38 digits.
-MONEY = T.DecimalType(20, 8)
+# Exact money: 18 integer digits and 8 decimals per value, which leaves room for a product with an
+# integer quantity in 38 digits.
+MONEY = T.DecimalType(26, 8)
 
 
 def _col(c: str | Column) -> Column:

@@ -107,17 +107,18 @@ def scan_order_columns(spark: SparkSession, data_dir: str, columns: list[str] |
     return catalog.scan_table(spark, "t_order", wanted or None)
 
 
-# Users whose spend exceeds their supplied loan totals, when those exceed 2.
-OUTSPENDERS_SQL = """
-SELECT o.uid
-FROM (SELECT uid, sum(price * qty - discount) AS spent FROM t_order GROUP BY uid) o
-JOIN (SELECT uid, sum(loan_sum) AS borrowed FROM t_loan_sum GROUP BY uid HAVING sum(loan_sum) > 2) l
-  ON o.uid = l.uid
-WHERE o.spent > l.borrowed
+# Per month with supplied loan totals: how many borrowers bought something in it, and for how much.
+BORROWERS_PURCHASES_SQL = """
+WITH borrowers AS (SELECT DISTINCT month, uid FROM t_loan_sum WHERE month IS NOT NULL)
+SELECT month, count(DISTINCT t_order.uid) AS buyers, count(*) AS order_lines,
+       CAST(sum(CAST(price AS DECIMAL(26, 8)) * qty) AS DOUBLE) AS gross
+FROM t_order JOIN borrowers
+  ON t_order.uid = borrowers.uid AND substr(CAST(buy_time AS VARCHAR(10)), 1, 7) = month
+GROUP BY month
 """
 
 
-def sql_over_named_tables(spark: SparkSession, data_dir: str, sql: str = OUTSPENDERS_SQL) -> DataFrame:
+def sql_over_named_tables(spark: SparkSession, data_dir: str, sql: str = BORROWERS_PURCHASES_SQL) -> DataFrame:
     """Register t_order and t_loan_sum under their names and run ``sql`` over them."""
     tables = {"t_order": read_table(spark, data_dir, "t_order"),
               "t_loan_sum": read_table(spark, data_dir, "t_loan_sum")}

@@ -26,6 +26,8 @@ CSV_OPTIONS = {
 # Readers use this as the null marker, so that an unquoted empty field reads as
 # NULL while a quoted empty field ("") reads as the empty string.
 NULL_MARK = "\u0000"
+# Reports quote every field, so a NULL is written as this text and an empty text as "".
+NULL_TEXT = "\\N"
 CSV_READ_OPTIONS = {**CSV_OPTIONS, "nullValue": NULL_MARK, "emptyValue": ""}
 
 
@@ -37,13 +39,15 @@ def export_report_csv(report: DataFrame, path: str, order_by: Sequence[Column] |
     if order_by:
         report = report.orderBy(*order_by)
     (report.write.mode("overwrite").options(**CSV_OPTIONS)
-     .option("header", "false").option("quoteAll", "true").csv(path))
+     .option("header", "false").option("quoteAll", "true")
+     .option("nullValue", NULL_TEXT).option("emptyValue", "").csv(path))
     return path
 
 
 def read_report_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read a report written by :func:`export_report_csv` with its schema."""
-    return spark.read.schema(schema).options(**CSV_OPTIONS).option("header", "false").csv(path)
+    return (spark.read.schema(schema).options(**CSV_OPTIONS).option("header", "false")
+            .option("nullValue", NULL_TEXT).option("emptyValue", "").csv(path))
 
 
 def write_delimited(df: DataFrame, path: str, header: bool = False) -> str:

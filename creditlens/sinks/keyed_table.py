@@ -8,6 +8,9 @@ version, and the version counts once Spark's job commit has written
 ``_SUCCESS``: readers never see a half-written merge.  Merging a version that
 already committed does nothing, so a replayed micro-batch or a retried job
 changes nothing.  One writer per table.
+
+A version that a stream writes carries the stream's and the micro-batch's
+identity in its name, ``v=<number>-<stream>-<batch>``.
 """
 
 from __future__ import annotations
@@ -27,16 +30,20 @@ def version_path(root: str, version: int) -> str:
     return f"{root.rstrip('/')}/{PREFIX}{version:012d}"
 
 
+def _committed(spark: SparkSession, root: str) -> dict[int, str]:
+    """The path of each committed version."""
+    paths = {int(name[len(PREFIX):].partition("-")[0]): f"{root.rstrip('/')}/{name}"
+             for name in fs.child_names(spark, root) if name.startswith(PREFIX)
+             and fs.is_committed(spark, f"{root.rstrip('/')}/{name}")}
+    return dict(sorted(paths.items()))
+
+
 def committed_versions(spark: SparkSession, root: str) -> list[int]:
-    found = []
-    for name in fs.child_names(spark, root):
-        if name.startswith(PREFIX) and fs.is_committed(spark, f"{root.rstrip('/')}/{name}"):
-            found.append(int(name[len(PREFIX):]))
-    return sorted(found)
+    return list(_committed(spark, root))
 
 
 def read_version(spark: SparkSession, root: str, version: int) -> DataFrame:
-    return spark.read.parquet(version_path(root, version))
+    return spark.read.parquet(_committed(spark, root)[version])
 
 
 def read_latest(spark: SparkSession, root: str, schema: T.StructType | None = None,
@@ -73,3 +80,22 @@ def merge(updates: DataFrame, root: str, keys: Sequence[str], columns: Sequence[
         return path
     base = read_latest(spark, root, schema, below=version)
     return commit(upsert(base, updates, keys, columns, order_by), root, version)
+
+
+def merge_micro_batch(updates: DataFrame, root: str, keys: Sequence[str], columns: Sequence[str], batch_id: int,
+                      schema: T.StructType) -> None:
+    """Upsert a micro-batch from within ``foreachBatch``, as the table's next version.
+
+    A batch that this stream has already merged changes nothing, but it is computed all the same:
+    Spark commits the state of a batch only if its rows have been consumed, and a stream restarted
+    after a crash cannot go on without that state.
+    """
+    spark = updates.sparkSession
+    made_by = f"-{spark.sparkContext.getLocalProperty('sql.streaming.queryId')}-{batch_id}"
+    versions = _committed(spark, root)
+    if any(path.endswith(made_by) for path in versions.values()):
+        updates.write.format("noop").mode("overwrite").save()
+        return
+    base = read_latest(spark, root, schema)
+    merged = upsert(base, updates, keys, columns)
+    merged.write.mode("overwrite").parquet(version_path(root, max(versions, default=0) + 1) + made_by)

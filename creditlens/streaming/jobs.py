@@ -43,23 +43,34 @@ def _run(totals_df: DataFrame, spec: totals.CounterSpec, store: str, checkpoint:
     query.awaitTermination()
 
 
-def _start_quarantine(messages: DataFrame, out: str, checkpoint: str) -> StreamingQuery:
-    """Start writing rejected messages of a stream to a Parquet quarantine table (exactly once)."""
-    rejected = decode.rejects(messages).select(
-        "topic", "topic_partition", "topic_offset", "key", "value", "reason")
-    return (rejected.writeStream.format("parquet").option("path", out)
-            .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+def _start_appending(messages: DataFrame, out: str, checkpoint: str) -> StreamingQuery:
+    """Start writing a stream of messages to a Parquet table, a folder per micro-batch.
+
+    A batch replayed after a crash overwrites its own folder.  Spark's file sink would skip it instead,
+    and without its rows being read the state that tells redeliveries apart could not be committed.
+    """
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{out.rstrip('/')}/batch={batch_id}")
+
+    return (messages.writeStream.option("checkpointLocation", checkpoint).trigger(availableNow=True)
+            .foreachBatch(write).start())
+
+
+def _start_quarantine(topic: str, messages: DataFrame, out: str, checkpoint: str) -> StreamingQuery:
+    """Start keeping the messages that the topic's own rules reject."""
+    decoded = decode.DECODERS[topic](messages)
+    return _start_appending(decoded.filter(F.col("reason").isNotNull()).select(
+        "topic", "topic_partition", "topic_offset", "key", "value", "reason"), out, checkpoint)
 
 
 def _start_with_quarantine(topic: str, messages: DataFrame, totals_df: DataFrame, spec: totals.CounterSpec,
                            store: str, checkpoint: str) -> list[StreamingQuery]:
     """Start the totals and the quarantine of one topic side by side.
 
-    Each topic has its own quarantine folder: a file sink keeps its commit log
-    in its folder, so two streams must never share one.
+    Each topic has its own quarantine folder, as folders are named by micro-batch.
     """
     return [totals.run_to_counters(totals_df, spec, store, f"{checkpoint}/totals"),
-            _start_quarantine(messages, quarantine_path(store, topic), f"{checkpoint}/quarantine")]
+            _start_quarantine(topic, messages, quarantine_path(store, topic), f"{checkpoint}/quarantine")]
 
 
 def quarantine_path(store: str, topic: str) -> str:
@@ -202,15 +213,12 @@ def capture_topics(spark: SparkSession, source: str, topics: str, out: str, chec
     """Stream ``topics`` (comma-separated) from a topic log folder into a Parquet
     table, each offset once, and return the table.
 
-    The file sink commits each micro-batch exactly once; running again with the
-    same ``checkpoint`` resumes at the first unread file.
+    Running again with the same ``checkpoint`` resumes at the first unread file.
     """
     messages = distinct_offsets(read_topic_log(spark, source, topics, max_files_per_trigger=max_files_per_trigger))
     captured = messages.select("topic", "topic_partition", "topic_offset", "key", "value")
-    query = (captured.writeStream.format("parquet").option("path", out)
-             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
-    query.awaitTermination()
-    return spark.read.parquet(out)
+    _start_appending(captured, out, checkpoint).awaitTermination()
+    return spark.read.parquet(out).select(*captured.columns)
 
 
 def read_topic_messages(spark: SparkSession, data_dir: str, topics: str = "t_click,t_order3",
@@ -252,7 +260,7 @@ _ORDER_EVENTS_OK = """
   AND ((json_type(j, '$.uid') = 'VARCHAR' AND regexp_full_match(trim(j->>'$.uid'), '[+-]?[0-9]+'))
        OR json_type(j, '$.uid') IN ('BIGINT', 'UBIGINT'))
   AND json_type(j, '$.price') IN ('DOUBLE', 'BIGINT', 'UBIGINT')
-  AND json_type(j, '$.qty') IN ('BIGINT', 'UBIGINT')
+  AND json_type(j, '$.qty') IN ('DOUBLE', 'BIGINT', 'UBIGINT')
   AND json_type(j, '$.discount') IN ('DOUBLE', 'BIGINT', 'UBIGINT'), false)"""
 
 _ENRICHED_OK = """

@@ -60,8 +60,7 @@ def upsert_stream_dimension_counts(spark: SparkSession, data_dir: str, root: str
     counts = second_counts(visits, dimension)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        keyed_table.merge(batch, root, ["dimeid", "second"], ["pv", "uv"], batch_id + 1,
-                          SECOND_COUNTS_SCHEMA)
+        keyed_table.merge_micro_batch(batch, root, ["dimeid", "second"], ["pv", "uv"], batch_id, SECOND_COUNTS_SCHEMA)
 
     query = (counts.writeStream.outputMode("update")
              .option("checkpointLocation", checkpoint or f"{base}/cp")

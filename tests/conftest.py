@@ -6,6 +6,7 @@ TEST_DATA_DIR names the folder holding sf0.001, sf0.01 and sf0.1.
 from __future__ import annotations
 
 import os
+import pathlib
 import tempfile
 
 import pytest
@@ -22,6 +23,8 @@ def _data_root() -> str:
 
 @pytest.fixture(scope="session")
 def spark():
+    # Python workers import the package, too.
+    os.environ["PYTHONPATH"] = os.pathsep.join([str(pathlib.Path(__file__).parents[1]), os.environ.get("PYTHONPATH", "")])
     scratch = tempfile.mkdtemp(prefix="creditlens-tests-")
     session = build_session(master="local[8]", app_name="creditlens-tests", shuffle_partitions=8,
                             conf={"spark.checkpoint.dir": f"{scratch}/checkpoints",

@@ -6,6 +6,8 @@ import glob
 
 import pytest
 
+from creditlens.sinks.files import export_report_csv, read_report_csv
+
 from creditlens.plans import reports
 from tests.oracle import assert_same_rows
 
@@ -87,3 +89,9 @@ def test_first_row_per_uid_ignores_partitioning(spark, odd_dir):
     a = keyed_users(raw)
     b = keyed_users(raw.repartition(11, "sex"))
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_saved_report_keeps_null_and_empty_text_apart(spark, scratch):
+    report = spark.createDataFrame([(None, 1.0), ("", 2.0), ("01", None)], "sex string, amount double")
+    back = read_report_csv(spark, export_report_csv(report, f"{scratch}/r"), report.schema)
+    assert {tuple(r) for r in back.collect()} == {(None, 1.0), ("", 2.0), ("01", None)}

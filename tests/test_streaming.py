@@ -3,6 +3,8 @@ plus restart, replay and micro-batch checks."""
 
 from __future__ import annotations
 
+import pathlib
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -46,6 +48,44 @@ def test_read_counters_matches_oracle(spark, sf0001, scratch):
     assert quarantined == {r.topic: r["count"] for r in expected}
 
 
+def test_large_fractional_and_padded_numbers_count(spark):
+    # Made-up JSON order events.
+    events = {'{"uid":7,"price":1e15,"qty":2.0,"discount":0}': 2e15, '{"uid":7.0,"price":2,"qty":3000000000,"discount":1}': 6e9 - 1,
+              '\n {"uid":"7","price":10,"qty":2.5,"discount":0} ': 20.0, '{"uid":7,"price":1e30,"qty":-2.5,"discount":0}': -2e30}
+    df = spark.createDataFrame([(v,) for v in events], "value string")
+    rows = decode.decode_order_events(df).collect()
+    assert [r.reason for r in rows] == [None] * 4
+    assert [float(r.large_amount if r.amount is None else r.amount) for r in rows] == list(events.values())
+    sums = spark.createDataFrame([('{"age":25,"sum":1e15}',), ('{"age":25,"sum":1e25}',)], "value string")
+    assert totals.enriched_spend_totals(sums).collect()[0].total == 1e15 + 1e25
+
+
+def test_only_whole_json_objects_count(spark):
+    # Made-up payloads: text after the object, single quotes, two objects.
+    bad = ['{"age":25,"sum":1} junk', "{'age':25,'sum':1}", '{"age":25,"sum":1}{"age":1}', '{"age":25,"sum":1},{"age":1,"sum":2}', ""]
+    rows = decode.decode_enriched_orders(spark.createDataFrame([(v,) for v in bad], "value string")).collect()
+    assert [r.reason for r in rows] == ["not a JSON object"] * len(bad)
+
+
+def test_each_message_is_parsed_once(spark):
+    df = spark.createDataFrame([("{}",)], "value string")
+    accepted = decode.decode_order_events(df).filter(F.col("reason").isNull()).select("uid", "amount")
+    assert accepted._jdf.queryExecution().optimizedPlan().toString().count("from_json") == 1
+
+
+def test_restart_after_a_crash_before_the_commit(spark, sf0001, scratch):
+    store, cp = f"{scratch}/store", f"{scratch}/cp"
+    first = sorted(tuple(r) for r in jobs.stream_page_clicks(spark, sf0001, store, cp).collect())
+    for part in ("totals", "quarantine"):  # as if the stream had stopped after writing its last batch
+        commits = pathlib.Path(cp, part, "commits")
+        last = max(int(f.name) for f in commits.iterdir() if f.name.isdigit())
+        (commits / str(last)).unlink()
+        (commits / f".{last}.crc").unlink(missing_ok=True)
+    assert sorted(tuple(r) for r in jobs.stream_page_clicks(spark, sf0001, store, cp).collect()) == first
+    fresh = jobs.stream_page_clicks(spark, sf0001, store, f"{scratch}/other")
+    assert sorted(tuple(r) for r in fresh.collect()) == first
+
+
 def test_click_messages_edge_cases(spark):
     # Made-up click payloads covering each field-count rule.
     values = [("t,7", "7"), ("t,7,", "7"), (",7", "7"), ("t,abc", "abc"), ("t,", "0"),
@@ -61,7 +101,7 @@ def test_order_event_rejects(spark):
     df = spark.createDataFrame([
         ('{"uid":"7","price":1.5,"qty":2,"discount":0.5}',), ('{"uid":7,"price":1,"qty":1,"discount":0}',),
         ('{"uid":"x","price":1,"qty":1,"discount":0}',), ('{"uid":"7","price":"1","qty":1,"discount":0}',),
-        ('{"uid":"7","price":1,"qty":1.5,"discount":0}',), ('{"uid":"7","price":1,"qty":1}',),
+        ('{"uid":"7","price":1,"qty":"1","discount":0}',), ('{"uid":"7","price":1,"qty":1}',),
         ('not json',), ('{}',), ('[1,2]',), (None,)], "value string")
     rows = decode.decode_order_events(df).collect()
     assert [r.reason is None for r in rows] == [True, True] + [False] * 8

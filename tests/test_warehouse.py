@@ -60,7 +60,7 @@ def test_land_and_register_is_repeatable(spark, sf001, scratch):
 
 @pytest.mark.parametrize("name,job,sql", [
     ("scan_order_columns", warehouse.scan_order_columns, warehouse.SCAN_ORDER_COLUMNS_SQL),
-    ("sql_over_named_tables", warehouse.sql_over_named_tables, warehouse.OUTSPENDERS_SQL),
+    ("sql_over_named_tables", warehouse.sql_over_named_tables, warehouse.BORROWERS_PURCHASES_SQL),
     ("read_user_ages", warehouse.read_user_ages, warehouse.READ_USER_AGES_SQL),
     ("preview_users", warehouse.preview_users, warehouse.PREVIEW_USERS_SQL),
     ("upsert_keyed_rows", warehouse.upsert_keyed_rows, warehouse.UPSERT_KEYED_ROWS_SQL),
