@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creditlens import schemas
+from creditlens.session import work_dir
 from creditlens.sources.tables import INPUT_ORDER, read_table
 
 
@@ -66,3 +67,14 @@ def read_keyed_users(spark: SparkSession, data_dir: str,
     wanted = ["uid", *[c for c in (columns or schemas.USER.fieldNames()) if c != "uid"]]
     raw = read_table(spark, data_dir, "t_user", wanted, with_input_order=True)
     return keyed_users(raw)
+
+
+def stored_keyed_users(spark: SparkSession, data_dir: str, columns: Sequence[str] | None = None) -> DataFrame:
+    """The keyed users, written out and read back, for joins with single facts.
+
+    A join right after the aggregation would reuse its partitioning, and Spark then leaves a user
+    with very many facts to one task.  Joined from a table, such a user's facts are split.
+    """
+    path = work_dir(spark, "keyed_users")
+    read_keyed_users(spark, data_dir, columns).write.parquet(path)
+    return spark.read.parquet(path)

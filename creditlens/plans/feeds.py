@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from creditlens.functions.amounts import net_amount, zero_if_null
 from creditlens.functions.dates import second_text
-from creditlens.operators.keyed import read_keyed_users
+from creditlens.operators.keyed import stored_keyed_users
 from creditlens.session import work_dir
 from creditlens.sinks.messages import publish_messages, read_published
 from creditlens.sources.tables import read_table
@@ -102,7 +102,7 @@ def order_csv_feed_job(spark: SparkSession, data_dir: str, root: str | None = No
 
 def enriched_order_feed_job(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     orders = read_table(spark, data_dir, "t_order", ["uid", "buy_time", "price", "qty", "discount"])
-    feed = enriched_order_feed(orders, read_keyed_users(spark, data_dir, ["age"]))
+    feed = enriched_order_feed(orders, stored_keyed_users(spark, data_dir, ["age"]))
     return _publish_and_read(spark, feed, ENRICHED_ORDER_TOPIC, root)
 
 

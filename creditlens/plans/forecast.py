@@ -3,8 +3,8 @@ October behaviour.
 
 Features come only from rows dated before the cut-off (orders, loans, clicks)
 and from the user's first ``t_user`` row; the supplied monthly totals are the
-label and nothing else.  All per-user features are built by one union and one
-aggregation by uid (one shuffle).  A gradient-boosted tree model from Spark ML
+label and nothing else.  The facts are unioned and hash-aggregated by uid once,
+then joined to the keyed users.  A gradient-boosted tree model from Spark ML
 is fitted on ``ln(1 + label)`` for the training users; users with
 ``uid % holdout_mod == 0`` are held out and scored against a constant baseline
 (the training users' mean of ``ln(1 + label)``).
@@ -22,8 +22,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creditlens.functions.amounts import net_amount
+from creditlens.operators.keyed import keyed_users
 from creditlens.session import work_dir
-from creditlens.sources.tables import INPUT_ORDER, read_table
+from creditlens.sources.tables import read_table
 
 log = logging.getLogger(__name__)
 
@@ -48,11 +49,9 @@ def user_features(users_raw: DataFrame, orders: DataFrame, loans: DataFrame, cli
     null_d, null_i = F.lit(None).cast("double"), F.lit(None).cast("int")
 
     def shaped(df, **cols):
-        names = ["uid", "user", "pos", "is_order", "spent", "is_loan", "amount", "oct_amount",
+        names = ["uid", "is_order", "spent", "is_loan", "amount", "oct_amount",
                  "is_oct_loan", "plannum", "is_click", "label"]
-        defaults = {"user": F.lit(None).cast("struct<age:int,sex:string,credit_limit:double>"),
-                    "pos": F.lit(None).cast("struct<file:string,row:bigint>"),
-                    "is_order": null_i, "spent": null_d, "is_loan": null_i, "amount": null_d,
+        defaults = {"is_order": null_i, "spent": null_d, "is_loan": null_i, "amount": null_d,
                     "oct_amount": null_d, "is_oct_loan": null_i, "plannum": null_i, "is_click": null_i,
                     "label": null_d}
         return df.select(*[cols.get(n, defaults.get(n, F.col("uid"))).alias(n) for n in names])
@@ -60,8 +59,7 @@ def user_features(users_raw: DataFrame, orders: DataFrame, loans: DataFrame, cli
     one = F.lit(1)
     in_oct = F.col("loan_time") >= oct_start
     rows = (
-        shaped(users_raw, user=F.struct("age", "sex", "credit_limit"), pos=F.col(INPUT_ORDER))
-        .unionByName(shaped(orders.filter(F.col("buy_time") < cut_date), is_order=one, spent=net_amount()))
+        shaped(orders.filter(F.col("buy_time") < cut_date), is_order=one, spent=net_amount())
         .unionByName(shaped(loans.filter(F.col("loan_time") < cut_time), is_loan=one,
                             amount=F.col("loan_amount"),
                             oct_amount=F.when(in_oct, F.col("loan_amount")),
@@ -69,8 +67,7 @@ def user_features(users_raw: DataFrame, orders: DataFrame, loans: DataFrame, cli
         .unionByName(shaped(clicks.filter(F.col("click_time") < cut_time), is_click=one))
         .unionByName(shaped(loan_sums, label=F.col("loan_sum")))
     )
-    agg = rows.groupBy("uid").agg(
-        F.min_by("user", "pos").alias("user"), F.count("pos").alias("user_rows"),
+    facts = rows.groupBy("uid").agg(
         F.count("is_order").alias("order_lines"), F.sum("spent").alias("spent"),
         F.count("is_loan").alias("loans"), F.sum("amount").alias("borrowed"),
         F.max("amount").alias("max_loan"), F.sum("oct_amount").alias("borrowed_oct"),
@@ -80,12 +77,13 @@ def user_features(users_raw: DataFrame, orders: DataFrame, loans: DataFrame, cli
     def log1p0(c):
         return F.log1p(F.greatest(F.coalesce(F.col(c), F.lit(0.0)), F.lit(0.0)))
 
-    sex = F.trim(F.col("user.sex"))
-    return agg.filter(F.col("user_rows") > 0).select(
+    sex = F.trim("sex")
+    counts = ["order_lines", "loans", "loans_oct", "clicks"]
+    return keyed_users(users_raw).join(facts, "uid", "left").fillna(0, counts).select(
         "uid",
-        F.coalesce(F.col("user.age"), F.lit(0)).cast("double").alias("age"),
+        F.coalesce("age", F.lit(0)).cast("double").alias("age"),
         F.when(sex.isin("1", "01"), 1.0).when(sex.isin("2", "02"), 2.0).otherwise(0.0).alias("sex_code"),
-        F.coalesce(F.col("user.credit_limit"), F.lit(0.0)).alias("credit_limit"),
+        F.coalesce("credit_limit", F.lit(0.0)).alias("credit_limit"),
         F.col("order_lines").cast("double").alias("order_lines"),
         log1p0("spent").alias("log_spent"),
         F.col("loans").cast("double").alias("loans"),

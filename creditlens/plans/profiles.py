@@ -1,11 +1,9 @@
 """One row per user across all five raw tables, for credit-demand analysis.
 
-All tables are projected onto one narrow shape and unioned, and a single
-aggregation by uid builds the profile: one shuffle in total, with partial
-aggregation on the map side, instead of four outer joins.  The user's
-attributes come from their first ``t_user`` row in input order through
-``min_by`` over the input position, which rows of the other tables (with no
-position) do not take part in.
+The four fact tables are projected onto one narrow shape, unioned and hash-aggregated
+by uid once, with partial aggregation before the shuffle.  The keyed users join the
+result, whose partitioning they share.  Their first row is picked apart from the facts,
+because picking rows needs a sort, and a sort of all facts would cost far more.
 """
 
 from __future__ import annotations
@@ -15,9 +13,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from creditlens.functions.amounts import net_amount
-from creditlens.operators.keyed import KEYED_USERS_SQL
+from creditlens.operators.keyed import KEYED_USERS_SQL, keyed_users
 from creditlens.session import work_dir
-from creditlens.sources.tables import INPUT_ORDER, read_table
+from creditlens.sources.tables import read_table
 
 # One row per uid in any table: attributes, activity counts and sums.
 USER_CREDIT_PROFILE_SQL = f"""
@@ -39,15 +37,6 @@ LEFT JOIN c USING (uid) LEFT JOIN s USING (uid)
 
 _SHAPE = T.StructType([
     T.StructField("uid", T.LongType()),
-    T.StructField("user", T.StructType([
-        T.StructField("age", T.IntegerType()),
-        T.StructField("sex", T.StringType()),
-        T.StructField("credit_limit", T.DoubleType()),
-    ])),
-    T.StructField("pos", T.StructType([
-        T.StructField("file", T.StringType()),
-        T.StructField("row", T.LongType()),
-    ])),
     T.StructField("is_order", T.IntegerType()),
     T.StructField("spent", T.DoubleType()),
     T.StructField("is_loan", T.IntegerType()),
@@ -68,15 +57,12 @@ def user_credit_profile(users_raw: DataFrame, orders: DataFrame, loans: DataFram
     """Profile per uid found in any table.  ``users_raw`` must carry ``_input_order``."""
     one = F.lit(1)
     rows = (
-        _shaped(users_raw, uid=F.col("uid"),
-                user=F.struct("age", "sex", "credit_limit"), pos=F.col(INPUT_ORDER))
-        .unionByName(_shaped(orders, uid=F.col("uid"), is_order=one, spent=net_amount()))
+        _shaped(orders, uid=F.col("uid"), is_order=one, spent=net_amount())
         .unionByName(_shaped(loans, uid=F.col("uid"), is_loan=one, borrowed=F.col("loan_amount")))
         .unionByName(_shaped(clicks, uid=F.col("uid"), is_click=one))
         .unionByName(_shaped(loan_sums, uid=F.col("uid"), supplied=F.col("loan_sum")))
     )
-    profile = rows.groupBy("uid").agg(
-        F.min_by("user", "pos").alias("user"),
+    facts = rows.groupBy("uid").agg(
         F.count("is_order").alias("order_lines"),
         F.sum("spent").alias("spent"),
         F.count("is_loan").alias("loans"),
@@ -84,10 +70,10 @@ def user_credit_profile(users_raw: DataFrame, orders: DataFrame, loans: DataFram
         F.count("is_click").alias("clicks"),
         F.sum("supplied").alias("supplied_loan_sum"),
     )
-    return profile.select(
-        "uid", F.col("user.age").alias("age"), F.col("user.sex").alias("sex"),
-        F.col("user.credit_limit").alias("credit_limit"),
-        "order_lines", "spent", "loans", "borrowed", "clicks", "supplied_loan_sum")
+    number = lambda name: F.coalesce(name, F.lit(0)).alias(name)
+    return keyed_users(users_raw).join(facts, "uid", "full").select(
+        "uid", "age", "sex", "credit_limit",
+        number("order_lines"), "spent", number("loans"), "borrowed", number("clicks"), "supplied_loan_sum")
 
 
 def read_profile_inputs(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:

@@ -2,10 +2,10 @@
 
 Facts are pre-aggregated per (uid, grouping key) before they meet the users
 dimension.  That shrinks the join input to one row per user and day (or
-timestamp), so a buyer who holds a large share of all lines no longer lands as
-a hot partition in the join; adaptive execution splits whatever skew is left.
-The users side is itself an aggregate by uid, so the join reuses its
-partitioning and does not shuffle it again.
+timestamp).  By day or month that is few rows whoever the user is, and the join
+reuses the partitioning of the users side, itself an aggregate by uid.  By exact
+time a busy borrower keeps nearly all rows, so there the users are stored first,
+which lets adaptive execution split that borrower's part of the join.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from creditlens.functions.amounts import net_amount
-from creditlens.operators.keyed import KEYED_USERS_SQL, read_keyed_users
+from creditlens.operators.keyed import KEYED_USERS_SQL, read_keyed_users, stored_keyed_users
 from creditlens.session import work_dir
 from creditlens.sinks.files import export_report_csv, read_report_csv
 from creditlens.sources.tables import read_table
@@ -151,7 +151,7 @@ def age_day_spend_report(spark: SparkSession, data_dir: str, out: str | None = N
 def loans_by_sex_time_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Amount borrowed per sex code and exact loan timestamp (sorted, not written)."""
     loans = read_table(spark, data_dir, "t_loan", ["uid", "loan_time", "loan_amount"])
-    return loans_by_sex_time(loans, read_keyed_users(spark, data_dir, ["sex"]))
+    return loans_by_sex_time(loans, stored_keyed_users(spark, data_dir, ["sex"]))
 
 
 def sex_time_loan_report(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:

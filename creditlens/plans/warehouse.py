@@ -103,8 +103,8 @@ def register_csv_tables(spark: SparkSession, orders_dir: str, loans_dir: str, us
 def scan_order_columns(spark: SparkSession, data_dir: str, columns: list[str] | None = None) -> DataFrame:
     """Scan the order table by name for the JSON feed's columns (all six when ``columns`` is empty)."""
     wanted = ["uid", "price", "qty", "discount"] if columns is None else columns
-    read_table(spark, data_dir, "t_order").createOrReplaceTempView("t_order")
-    return catalog.scan_table(spark, "t_order", wanted or None)
+    with catalog.named_views(spark, {"t_order": read_table(spark, data_dir, "t_order")}):
+        return catalog.scan_table(spark, "t_order", wanted or None)
 
 
 # Per month with supplied loan totals: how many borrowers bought something in it, and for how much.

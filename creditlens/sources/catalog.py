@@ -8,7 +8,8 @@ the same tables and row counts.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -94,18 +95,30 @@ def scan_table(spark: SparkSession, name: str, columns: Sequence[str] | None = N
     return df.select(*columns) if columns else df
 
 
+@contextmanager
+def named_views(spark: SparkSession, tables: Mapping[str, DataFrame]) -> Iterator[None]:
+    """Make ``tables`` known by name for a while; a temporary view that one of them hides comes back afterwards."""
+    names = {name.lower() for name in tables}
+    hidden = {view.name: spark.table(view.name) for view in spark.catalog.listTables()
+              if view.isTemporary and view.name.lower() in names}
+    for name, df in tables.items():
+        df.createOrReplaceTempView(name)
+    try:
+        yield
+    finally:
+        for name in tables:
+            spark.catalog.dropTempView(name)
+        for name, df in hidden.items():
+            df.createOrReplaceTempView(name)
+
+
 def sql_over_views(spark: SparkSession, tables: Mapping[str, DataFrame], sql: str) -> DataFrame:
     """Register ``tables`` as temporary views under their names and run ``sql`` over them.
 
     The query is analysed before the views are dropped again, so the result
     keeps its inputs and the session's view namespace is left as it was.
     """
-    for name, df in tables.items():
-        df.createOrReplaceTempView(name)
-    try:
+    with named_views(spark, tables):
         result = spark.sql(sql)
         result.schema  # analyse now, while the views exist
-    finally:
-        for name in tables:
-            spark.catalog.dropTempView(name)
     return result

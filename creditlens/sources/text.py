@@ -6,7 +6,8 @@ a bad line never fails the job; it lands in the rejects instead.  With
 nothing is collected to check).
 
 * :func:`read_csv_with_header` matches fields to the schema by the header's
-  column names, whatever their order.  Each file's first line is its header.
+  column names, whatever their order.  Each file's first line is its header;
+  the files of one folder must agree on it, and one that differs fails the job.
 * :func:`read_positional` maps fields by position and drops header lines
   wherever they occur, recognised by their first field.
 
@@ -30,7 +31,7 @@ def _raw_reader(spark: SparkSession, names: list[str], header: bool):
     schema = T.StructType([T.StructField(n, T.StringType()) for n in names]
                           + [T.StructField(CORRUPT, T.StringType())])
     return (spark.read.schema(schema).options(**CSV_OPTIONS)
-            .option("header", str(header).lower())
+            .option("header", str(header).lower()).option("enforceSchema", str(not header).lower())
             .option("mode", "PERMISSIVE").option("columnNameOfCorruptRecord", CORRUPT))
 
 

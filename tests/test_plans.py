@@ -5,7 +5,9 @@ from __future__ import annotations
 
 import pytest
 
-from creditlens.plans import profiles, quality, reports, segments, visits
+from creditlens.operators.keyed import stored_keyed_users
+from creditlens.plans import feeds, profiles, quality, reports, segments, visits
+from creditlens.sources.tables import read_table
 
 JOBS = {
     "spend_by_age_day": reports.spend_by_age_day_job,
@@ -36,13 +38,31 @@ def test_no_forbidden_operators(spark, sf0001, name):
     assert not [op for op in FORBIDDEN if op in plan], plan
 
 
-def test_profile_is_one_aggregation_by_uid(spark, sf0001, scratch):
+def test_profile_hashes_its_facts(spark, sf0001):
     df = profiles.user_credit_profile(**profiles.read_profile_inputs(spark, sf0001))
     plan = _plan(df)
-    assert "Join" not in plan
+    assert plan.count("HashAggregate") == 2 and plan.count("Join") == 1
+    assert plan.count("SortAggregate") == 2  # the first row of each user
     assert not [op for op in FORBIDDEN if op in plan]
 
 
+def test_a_users_many_order_lines_are_split(spark, sf001):
+    small = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k",
+             "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "4k",
+             "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.2"}
+    before = {name: spark.conf.get(name) for name in small}
+    try:
+        for name, value in small.items():
+            spark.conf.set(name, value)
+        orders = read_table(spark, sf001, "t_order", ["uid", "buy_time", "price", "qty", "discount"]).repartition(8)
+        feed = feeds.enriched_order_feed(orders, stored_keyed_users(spark, sf001, ["age"]))
+        feed.collect()
+        assert "skew=true" in _plan(feed)
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
 def test_order_scan_is_pruned_and_filter_pushed(spark, sf0001):
     plan = _plan(segments.any_full_price_non_borrowers_job(spark, sf0001))
     order_scan = next(line for line in plan.splitlines() if "t_order.parquet" in line and "FileScan" in line)

@@ -183,3 +183,24 @@ def test_clicks_sum_to_distinct_non_null_messages(spark, sf001):
     expected = duckdb_frame("SELECT count(*) AS n FROM (SELECT DISTINCT topic, topic_partition, topic_offset, value "
                             "FROM topic_messages WHERE topic = 't_click') WHERE value IS NOT NULL", sf001).n[0]
     assert total == expected
+
+
+class FileClient:
+    """Stands in for a Redis client in this test: appends what is set to a file."""
+
+    def __init__(self, path):
+        self.path = path
+
+    def hset(self, name, mapping):
+        with open(self.path, "a", encoding="utf-8") as out:
+            out.writelines(f"{name}\t{field}\t{value}\n" for field, value in mapping.items())
+
+
+def test_totals_reach_another_store(spark, sf0001, scratch):
+    path = f"{scratch}/hash"
+    messages = jobs._topic_stream(spark, sf0001, "t_click")
+    totals.run_to_counters(totals.page_click_totals(messages), totals.click_counters(),
+                           counters.redis_writer(lambda: FileClient(path), "click+"), f"{scratch}/cp").awaitTermination()
+    got = dict(line.split("\t")[1:] for line in pathlib.Path(path).read_text().splitlines())
+    expected = {r.pid: float(r.clicks) for r in jobs.stream_page_clicks(spark, sf0001).collect()}
+    assert {field: float(value) for field, value in got.items()} == expected

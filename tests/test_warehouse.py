@@ -10,7 +10,7 @@ import pytest
 from creditlens import schemas
 from creditlens.operators.keyed import read_keyed_users
 from creditlens.plans import warehouse
-from creditlens.sources import text
+from creditlens.sources import jdbc, text
 from creditlens.sources.tables import read_table
 from tests.oracle import assert_same_rows
 
@@ -120,3 +120,32 @@ def test_registration_follows_the_requested_folder(spark, sf0001, sf001, scratch
     large = {r.table_name: r.landed_rows for r in warehouse.land_and_register_tables(
         spark, sf001, f"{scratch}/b", database="moving_check").collect()}
     assert large["t_order"] == read_table(spark, sf001, "t_order").count() > small["t_order"]
+
+
+def test_files_with_different_headers_fail_loudly(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("uid,month,loan_sum\n1,2016-11,2.5\n")
+    rows, _ = text.read_csv_with_header(spark, str(tmp_path), schemas.LOAN_SUM)
+    assert rows.first().loan_sum == 2.5
+    (tmp_path / "b.csv").write_text("loan_sum,month,uid\n3,2016-11,4\n")
+    rows, _ = text.read_csv_with_header(spark, str(tmp_path), schemas.LOAN_SUM)
+    with pytest.raises(Exception, match="header"):
+        rows.collect()
+
+
+def test_views_of_the_caller_stay(spark, sf0001):
+    spark.range(3).createOrReplaceTempView("t_order")
+    warehouse.sql_over_named_tables(spark, sf0001).count()
+    assert warehouse.scan_order_columns(spark, sf0001).columns == ["uid", "price", "qty", "discount"]
+    assert spark.table("t_order").columns == ["id"] and spark.table("t_order").count() == 3
+    spark.catalog.dropTempView("t_order")
+    warehouse.scan_order_columns(spark, sf0001)
+    assert "t_order" not in [view.name for view in spark.catalog.listTables() if view.isTemporary]
+
+
+def test_merge_statement_in_the_form_the_database_knows():
+    args = ("t_user", "t_user_staging", ["uid"], ["age"])
+    assert jdbc.merge_statement("jdbc:mysql://host/credit", *args) == (
+        "INSERT INTO t_user (uid, age) SELECT uid, age FROM t_user_staging ON DUPLICATE KEY UPDATE age = VALUES(age)")
+    assert jdbc.merge_statement("jdbc:postgresql://host/credit", *args) == (
+        "MERGE INTO t_user t USING t_user_staging s ON t.uid = s.uid WHEN MATCHED THEN UPDATE SET age = s.age "
+        "WHEN NOT MATCHED THEN INSERT (uid, age) VALUES (s.uid, s.age)")
