@@ -182,9 +182,9 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id",
     of_word = lambda w: F.array_compact(F.array(
         F.concat(w, F.lit(" ")), *(F.when(F.length(w) >= k, F.substring(w, 1, k)) for k in BEGINNINGS)))
     each = learned.select("toxic", "fold", F.explode(F.array_distinct(F.flatten(F.transform("words", of_word)))).alias("feature"))
-    telling = each.where("toxic = 1").groupBy("feature").agg(F.count("*").alias("n")).where("n > 1").select("feature")
     held = [F.count_if((F.col("fold") == k) & (F.col("toxic") == toxic)).alias(f"n{k}{toxic}") for k in range(FOLDS) for toxic in (0, 1)]
-    features, *columns = each.join(telling, "feature").groupBy("feature").agg(*held).toArrow().columns
+    features, *columns = each.groupBy("feature").agg(*held).where(
+        " + ".join(f"n{k}1" for k in range(FOLDS)) + " > 1").toArrow().columns
     counts = dict(zip(features.to_pylist(), np.stack(columns, axis=1).reshape(-1, FOLDS, 2)))
     sizes = np.zeros((FOLDS, 2))
     for row in learned.groupBy("fold", "toxic").count().collect():
