@@ -9,6 +9,8 @@ generalised, like the entities, to a tag that says what stood there.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -75,18 +77,28 @@ def _entities(texts: DataFrame) -> DataFrame:
     return found.where(_holds(F.col("kind"), F.col("value")))
 
 
-def disclosing_terms(texts: DataFrame, entities: DataFrame, support: int = SUPPORT, disclosure: float = DISCLOSURE) -> DataFrame:
+def _valid(kind: str) -> Callable[[Column], Column]:
+    return lambda value: _holds(F.lit(kind), value)
+
+
+def _values(line: Column) -> Column:
+    """The entities in a line; no form reaches beyond one."""
+    return F.concat(*(F.filter(F.regexp_extract_all(line, F.lit(form), F.lit(0)), _valid(kind))
+                      for kind, form in FORMS.items()))
+
+
+def disclosing_terms(texts: DataFrame, support: int = SUPPORT, disclosure: float = DISCLOSURE) -> DataFrame:
     """Terms that reveal an entity: ``term``.
 
     With n(t, e) lines that hold both, n(t) and n(e) that hold one, and N in all, the mutual information
     log(N n(t, e) / (n(t) n(e))) is compared with the entity's information content log(N / n(e)).
-    Repeated lines count once, or the copies of one text would make all its words suspicious.
+    Repeated lines count once, or the copies of one text would make all its words suspicious.  n(t) is
+    estimated by a sketch of the lines, so only sketches are shuffled and not every line of a common word.
     """
     line = F.explode(F.split("text", "\n"))
     words = F.array_distinct(F.regexp_extract_all(F.lower("line"), F.lit(WORD), F.lit(0)))
-    values = entities.groupBy("doc_id").agg(F.collect_set("value").alias("values"))
-    near = texts.join(values, "doc_id").select("values", line.alias("line")).select(
-        "line", F.filter("values", lambda value: F.contains("line", value)).alias("values")).where(F.size("values") > 0).distinct()
+    near = texts.select(line.alias("line")).where(F.col("line").rlike("[0-9@]")).select(
+        "line", _values(F.col("line")).alias("values")).where(F.size("values") > 0).distinct()
     without = F.regexp_replace("line", "|".join(f"(?:{form})" for form in FORMS.values()), " ")
     context = stored(near.select(F.explode("values").alias("value"), without.alias("line"), F.xxhash64("line").alias("place")))
     held = context.groupBy("value").agg(F.count_distinct("place").alias("n_value"))
@@ -98,7 +110,7 @@ def disclosing_terms(texts: DataFrame, entities: DataFrame, support: int = SUPPO
     lines = texts.select(line.alias("line"))
     total = F.broadcast(lines.agg(F.count("*").alias("n_lines")))
     spread = lines.select(F.xxhash64("line").alias("place"), F.explode(words).alias("term")).join(
-        suspects.select("term").distinct(), "term", "left_semi").distinct().groupBy("term").agg(F.count("*").alias("n_term"))
+        suspects.select("term").distinct(), "term", "left_semi").groupBy("term").agg(F.approx_count_distinct("place").alias("n_term"))
     information = F.log2(F.col("n_lines") / F.col("n_value"))
     mutual = information + F.log2(F.col("n_both") / F.col("n_term"))
     return stored(suspects.join(spread, "term").join(total).where(mutual >= disclosure * information).select("term").distinct())
@@ -106,7 +118,8 @@ def disclosing_terms(texts: DataFrame, entities: DataFrame, support: int = SUPPO
 
 def _term_spans(texts: DataFrame, terms: DataFrame) -> DataFrame:
     words = F.explode(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(WORD), F.lit(0))))
-    held = texts.select("doc_id", words.alias("term")).join(terms, "term").groupBy("doc_id").agg(F.collect_list("term").alias("terms"))
+    # Written out, so that Spark knows how small it is before it decides whether to shuffle the texts.
+    held = stored(texts.select("doc_id", words.alias("term")).join(terms, "term").groupBy("doc_id").agg(F.collect_list("term").alias("terms")))
     letter = WORD.removesuffix("++")
     pattern = F.concat(F.lit(f"(?iu)(?<!{letter})(?:"), F.array_join("terms", "|"), F.lit(f")(?!{letter})"))
     return _matches(texts.join(held, "doc_id").select("doc_id", "text", pattern.alias("pattern")), {TERM: F.col("pattern")})
@@ -122,7 +135,7 @@ def personal_data(docs: DataFrame, id_column: str = "doc_id", text_column: str =
     """
     texts = docs.select(F.col(id_column).alias("doc_id"), F.coalesce(F.col(text_column), F.lit("")).alias("text"))
     entities = stored(_entities(texts))
-    terms = disclosing_terms(texts, entities, support, disclosure)
+    terms = disclosing_terms(texts, support, disclosure)
     found = entities.drop("value")
     if terms.limit(1).count():
         found = found.unionByName(_term_spans(texts, terms).drop("value"))
