@@ -14,8 +14,9 @@ from __future__ import annotations
 import functools
 import math
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -36,6 +37,8 @@ FOLDS = 3
 BEGINNINGS = (4, 5, 6)
 #: Words that decide a text's score: its most telling ones.
 TELLING = 4
+#: Tokens that a worker remembers.
+REMEMBERED = 150_000
 SPACED = re.compile(r"(?<![^\W_])[^\W_](?:[ .*_-][^\W_]){2,}(?![^\W_])")
 WORDS = re.compile(r"[^\W\d_]+")
 REPEATED = re.compile(r"(.)\1\1+")
@@ -89,30 +92,23 @@ def read_disguised(token: str, costs: np.ndarray) -> str:
     return min((cost + costs[(a * SYMBOLS + b) * SYMBOLS], read) for (a, b), (cost, read) in paths.items())[1]
 
 
-class Restorer:
-    """Turns texts into their restored words; remembers tokens it has seen."""
+def tokens_of(text: str) -> set[str]:
+    """The different lower-case tokens of a text, spaced words put together as well."""
+    text = text.lower()
+    return {*text.split(), *(re.sub(r"[ .*_-]", "", spaced) for spaced in SPACED.findall(text))}
 
-    def __init__(self, costs: np.ndarray):
-        self.costs = costs
-        self.words_of = functools.lru_cache(maxsize=150_000)(self._words_of)
 
-    def _words_of(self, token: str) -> tuple[str, ...]:
-        if token.isalpha() and not REPEATED.search(token):
-            return (token,)
-        core = token.strip(".,;:!?\"'()[]{}%&#*-_/\\<>=~^`")
-        letters = sum(map(str.isalpha, core))
-        # Long tokens, numbers and tokens of several parts are no disguised words.
-        noisy = any(c in DISGUISES for c in core) and 3 * letters >= len(core) or REPEATED.search(core) and core.isalpha()
-        if noisy and 3 <= len(core) <= 40:
-            return (read_disguised(core, self.costs),)
-        return tuple(WORDS.findall(core))
-
-    def __call__(self, text: str) -> set[str]:
-        text = text.lower()
-        words = set()
-        for token in {*text.split(), *(re.sub(r"[ .*_-]", "", spaced) for spaced in SPACED.findall(text))}:
-            words.update(self.words_of(token))
-        return words
+def restored(token: str, costs: np.ndarray) -> tuple[str, ...]:
+    """The words that a token stands for."""
+    if token.isalpha() and not REPEATED.search(token):
+        return (token,)
+    core = token.strip(".,;:!?\"'()[]{}%&#*-_/\\<>=~^`")
+    letters = sum(map(str.isalpha, core))
+    # Long tokens, numbers and tokens of several parts are no disguised words.
+    noisy = any(c in DISGUISES for c in core) and 3 * letters >= len(core) or REPEATED.search(core) and core.isalpha()
+    if noisy and 3 <= len(core) <= 40:
+        return (read_disguised(core, costs),)
+    return tuple(WORDS.findall(core))
 
 
 @dataclass
@@ -129,9 +125,15 @@ def _features(word: str) -> list[str]:
     return [word + " ", *(word[:k] for k in BEGINNINGS if len(word) >= k)]
 
 
-def _evidence(words, weights: dict[str, float]) -> float:
-    worth = sorted((max(weights.get(f, 0.0) for f in _features(word)) for word in words), reverse=True)
-    return sum(worth[:TELLING])
+def _worths(weights: dict[str, float]) -> Callable[[str], float]:
+    """What a word is worth: the highest weight of its features.  Few words begin like any feature at all."""
+    opening = min(BEGINNINGS)
+    openings = {feature[:opening] for feature in weights}
+    return lambda word: max(weights.get(f, 0.0) for f in _features(word)) if f"{word} "[:opening] in openings else 0.0
+
+
+def _evidence(words: Iterable[str], worth: Callable[[str], float]) -> float:
+    return sum(sorted(map(worth, words), reverse=True)[:TELLING])
 
 
 def _weights(counts: dict[str, np.ndarray], sizes: np.ndarray) -> dict[str, float]:
@@ -168,10 +170,10 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id",
     shared = docs.sparkSession.sparkContext.broadcast(costs)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        restore = Restorer(shared.value)
+        words_of = functools.lru_cache(REMEMBERED)(lambda token: restored(token, shared.value))
         for batch in batches:
             for piece in pieces(batch, "text"):
-                words = [sorted(restore(text or "")) for text in piece.column("text").to_pylist()]
+                words = [sorted({*chain.from_iterable(map(words_of, tokens_of(text or "")))}) for text in piece.column("text").to_pylist()]
                 yield pa.RecordBatch.from_arrays([piece.column("toxic"), piece.column("fold"), pa.array(words, pa.list_(pa.string()))],
                                                  ["toxic", "fold", "words"])
 
@@ -194,8 +196,9 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id",
     others = docs.sparkSession.sparkContext.broadcast(without)
 
     def rate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        worths = [*map(_worths, others.value)]
         for batch in batches:
-            found = [_evidence(words, others.value[fold]) for words, fold in zip(batch.column("words").to_pylist(), batch.column("fold").to_pylist())]
+            found = [_evidence(words, worths[fold]) for words, fold in zip(batch.column("words").to_pylist(), batch.column("fold").to_pylist())]
             yield pa.RecordBatch.from_arrays([batch.column("toxic"), pa.array(found, pa.float64())], ["toxic", "evidence"])
 
     rated = learned.mapInArrow(rate, "toxic int, evidence double").collect()
@@ -209,11 +212,16 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, id_column: str = "doc_
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = shared.value
-        restore = Restorer(known.costs)
-        worth = functools.lru_cache(maxsize=100_000)(lambda word: max(known.weights.get(f, 0.0) for f in _features(word)))
+        worth = _worths(known.weights)
+
+        @functools.lru_cache(REMEMBERED)
+        def telling(token: str) -> tuple[str, ...]:
+            return tuple(word for word in restored(token, known.costs) if worth(word))
+
         for batch in batches:
             for piece in pieces(batch, "text"):
-                evidence = [sum(sorted(map(worth, restore(text or "")), reverse=True)[:TELLING]) for text in piece.column("text").to_pylist()]
+                evidence = [_evidence({*chain.from_iterable(map(telling, tokens_of(text or "")))}, worth)
+                            for text in piece.column("text").to_pylist()]
                 score = 1 / (1 + np.exp(-np.clip(np.array(evidence) * known.slope + known.offset, -30, 30)))
                 yield pa.RecordBatch.from_arrays([piece.column("doc_id"), pa.array(score, pa.float64())], ["doc_id", "score"])
 
