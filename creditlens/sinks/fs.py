@@ -30,6 +30,12 @@ def is_committed(spark: SparkSession, path: str) -> bool:
     return exists(spark, f"{path.rstrip('/')}/{SUCCESS}")
 
 
+def delete(spark: SparkSession, path: str) -> None:
+    """Remove a folder and what is in it; for folders that the caller has written itself."""
+    fs, hpath = _fs(spark, path)
+    fs.delete(hpath, True)
+
+
 def child_names(spark: SparkSession, path: str) -> list[str]:
     """Names of the entries directly under ``path``; empty when it does not exist."""
     fs, hpath = _fs(spark, path)

@@ -10,7 +10,8 @@ already committed does nothing, so a replayed micro-batch or a retried job
 changes nothing.  One writer per table.
 
 A version that a stream writes carries the stream's and the micro-batch's
-identity in its name, ``v=<number>-<stream>-<batch>``.
+identity in its name, ``v=<number>-<stream>-<batch>``.  A running stream removes
+its own older versions and leaves the newest ``KEPT``; all others stay.
 """
 
 from __future__ import annotations
@@ -24,6 +25,10 @@ from creditlens.operators.upsert import upsert
 from creditlens.sinks import fs
 
 PREFIX = "v="
+#: Versions of a running stream that stay: a reader may be at work on one, and the last batch may be replayed.
+KEPT = 10
+#: Versions that streams of this process have written and not removed yet, by table.
+_written: dict[str, list[str]] = {}
 
 
 def version_path(root: str, version: int) -> str:
@@ -98,4 +103,9 @@ def merge_micro_batch(updates: DataFrame, root: str, keys: Sequence[str], column
         return
     base = read_latest(spark, root, schema)
     merged = upsert(base, updates, keys, columns)
-    merged.write.mode("overwrite").parquet(version_path(root, max(versions, default=0) + 1) + made_by)
+    path = version_path(root, max(versions, default=0) + 1) + made_by
+    merged.write.mode("overwrite").parquet(path)
+    own = _written.setdefault(root, [])
+    own.append(path)
+    while len(own) > KEPT:
+        fs.delete(spark, own.pop(0))

@@ -204,3 +204,14 @@ def test_totals_reach_another_store(spark, sf0001, scratch):
     got = dict(line.split("\t")[1:] for line in pathlib.Path(path).read_text().splitlines())
     expected = {r.pid: float(r.clicks) for r in jobs.stream_page_clicks(spark, sf0001).collect()}
     assert {field: float(value) for field, value in got.items()} == expected
+
+
+def test_a_stream_removes_only_its_own_old_versions(spark, scratch, monkeypatch):
+    monkeypatch.setattr(keyed_table, "KEPT", 2)
+    root = f"{scratch}/versions"
+    rows = lambda *values: spark.createDataFrame([(f"page {v}", float(v)) for v in values], counters.HASH_SCHEMA)
+    keyed_table.commit(rows(0), root, 1)
+    for batch in range(1, 5):
+        keyed_table.merge_micro_batch(rows(batch), root, ["field"], ["value"], batch, counters.HASH_SCHEMA)
+    assert keyed_table.committed_versions(spark, root) == [1, 4, 5]
+    assert {r.value for r in keyed_table.read_latest(spark, root).collect()} == {0.0, 1.0, 2.0, 3.0, 4.0}
