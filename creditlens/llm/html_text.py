@@ -33,9 +33,12 @@ footer form h1 h2 h3 h4 h5 h6 head header hr html li main menu nav ol p pre sect
 #: Blocks that hold others and are closed explicitly.
 HOLDERS = BLOCKS - set("p hr li dt dd h1 h2 h3 h4 h5 h6 td th tr caption html body head".split())
 ASIDE = frozenset("aside dialog fieldset footer form header menu nav button".split())
-#: Words in a class, id or role that mark what is no part of an article.
-ASIDE_NAMES = re.compile(r"""(?:^|[^a-z])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|header|menu|modal|nav\w*|newsletter
-|notice|pagination|popup|promo\w*|related|replies|share|sharing|sidebar|skip|social|sponsor\w*|subscribe|toolbar|widget)(?:[^a-z]|$)""", re.I | re.X)
+#: Classes, ids and roles that mark what is no part of an article.  "with-sidebar" is none: it says what else is there.
+ASIDE_NAME = re.compile(r"""(?:site[-_])?(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|header|menu|modal|nav\w*|newsletter
+|notice|pagination|popup|promo\w*|related|replies|share|sharing|sidebar|skip|social|sponsor\w*|subscribe|toolbar|widget)
+(?:[-_](?:area|articles|banner|bar|box|buttons|icons|links|list|menu|notice|posts|section|slot))?""", re.I | re.X)
+#: Parts beside an article that hold articles of their own.
+LISTED_NAME = re.compile(r"(?:comments?|related|replies)(?:[-_]\w+)?", re.I)
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 #: Pages of a host from which on text that never changes counts as its template's.
 PAGES = 5
@@ -48,15 +51,17 @@ PARTS = 32
 def read_blocks(page: str) -> list[tuple[str, str]]:
     """The page's blocks of text in order: the path of open holders, and the text.
 
-    A path that runs through a part beside the article (a menu, a form, comments) begins with "-".
+    A path that runs through a part beside the article (a menu, a form, comments) begins with "-".  A name
+    marks no such part if an article or main part stands in it, save for comments and the like beside another article.
     """
-    blocks, held, path = [], [], [("", False)]
+    blocks, held, path = [], [], [("", False, ())]
+    named, n_articles = [], 0  # of each holder named as beside: whether its kind lists articles, how many it has, and main parts
 
     def close_block() -> None:
         text = " ".join(html.unescape("".join(held)).split())
         held.clear()
         if text:
-            blocks.append((("-" if path[-1][1] else "") + path[-1][0], text))
+            blocks.append((*path[-1], text))
 
     at = 0
     for token in TOKEN.finditer(page):
@@ -75,12 +80,20 @@ def read_blocks(page: str) -> list[tuple[str, str]]:
             depth = next((i for i in range(len(path) - 1, 0, -1) if path[i][0].rpartition("/")[2].partition(".")[0] == tag), 0)
             del path[depth or len(path):]
         elif not token[0].endswith("/>"):
-            names = " ".join("".join(found) for found in NAMES.findall(token[0]))
-            beside = path[-1][1] or tag in ASIDE or bool(ASIDE_NAMES.search(names))
-            path.append((f"{path[-1][0]}/{tag}.{'.'.join(names.replace('/', ' ').split())}", beside))
+            names = " ".join("".join(found) for found in NAMES.findall(token[0])).replace("/", " ").split()
+            above, beside, within = path[-1]
+            if tag in ("article", "main"):
+                n_articles += tag == "article"
+                for i in within:
+                    named[i][1 if tag == "article" else 2] += 1
+            elif any(map(ASIDE_NAME.fullmatch, names)):
+                within = (*within, len(named))
+                named.append([any(map(LISTED_NAME.fullmatch, names)), 0, 0])
+            path.append((f"{above}/{tag}.{'.'.join(names)}", beside or tag in ASIDE, within))
     held.append(page[at:])
     close_block()
-    return blocks
+    excluded = [not mains and (not articles or listed and articles < n_articles) for listed, articles, mains in named]
+    return [(("-" if beside or any(excluded[i] for i in within) else "") + where, text) for where, beside, within, text in blocks]
 
 
 def fold(items: list) -> list:

@@ -182,6 +182,18 @@ def test_page_text_without_what_stands_beside_it(spark):
     assert got == {i: f"Title {i}\nBody & soul {i}\nMore {i}" for i in range(16)} | {99: ""}
 
 
+@pytest.mark.parametrize("page", [
+    '<div class="layout with-sidebar"><article><p>Body</article><div class="sidebar">Links</div></div>',
+    '<main class="no-sidebar"><p>Body</main>',
+    '<article class="post category-social social"><p>Body</article>',
+    '<div class="widget"><article><p>Body</article></div>',
+    '<article><p>Body</article><div id="comments"><article>First!</article></div>',
+    '<div class="post has-banner"><p>Body</div><div class="site-footer">Us</div>',
+])
+def test_names_of_holders_do_not_hide_the_article(page):
+    assert [text for path, text in html_text.read_blocks(page) if not path.startswith("-")] == ["Body"]
+
+
 @pytest.mark.parametrize("operator", [exact_duplicates, near_duplicates, remove_repeated_passages, mix_sources, scan_licenses, personal_data])
 def test_empty_tables(spark, operator):
     assert operator(spark.createDataFrame([], SCHEMA)).count() == 0
