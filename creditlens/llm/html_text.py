@@ -7,7 +7,8 @@ differ become slots.  Wrappers can be aligned with one another just as well, so
 per host from its own pages, and few of them are left to merge.
 
 A page is read through its host's wrapper: what stands in slots of the region with the main text is
-kept; text that is the same on every page belongs to the template.
+kept; text that is the same on every page belongs to the template.  Articles and main parts are kept
+whole; without any, the region is the deepest section that holds nearly all text in slots.
 """
 
 from __future__ import annotations
@@ -17,7 +18,8 @@ import functools
 import html
 import json
 import re
-from collections.abc import Iterator
+from collections import Counter
+from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -40,6 +42,11 @@ ASIDE_NAME = re.compile(r"""(?:site[-_])?(?:ads?|advert\w*|banner|breadcrumbs?|c
 #: Parts beside an article that hold articles of their own.
 LISTED_NAME = re.compile(r"(?:comments?|related|replies)(?:[-_]\w+)?", re.I)
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
+ARTICLE = re.compile(r"/(?:article|main)\.")
+#: Holders that can be the region with the main text; lists, tables and quotes are parts of a text.
+SECTIONS = frozenset("article center div main section".split())
+#: Share of the text in slots that the region holds at least.
+NEARLY_ALL = 0.95
 #: Pages of a host from which on text that never changes counts as its template's.
 PAGES = 5
 #: Longest run of tokens that is recognised as repeating.
@@ -138,24 +145,27 @@ def merge_wrappers(a: list, b: list) -> list:
     return [align(a[0], b[0]), sorted({*a[1]} & {*b[1]})]
 
 
-def _region(wrapper: list) -> str:
-    """The path under which the main text stands: an article's or main part's, else the holder with most text in slots."""
-    weight: dict[str, int] = {}
-    for path, text, _, size in wrapper:
+def _region(weights: Iterable[tuple[str, float]]) -> str:
+    """The deepest section that holds nearly all of the text, from the path and weight of each block."""
+    held: Counter[str] = Counter()
+    for path, weight in weights:
         if path.startswith("-"):
             continue
-        named = re.match(r".*?/(?:article|main)\.[^/]*", path)
-        key = named[0] if named else path
-        weight[key] = weight.get(key, 0) + size * (1 if text is None else 0) + size / 1e6 + (1e12 if named else 0)
-    return max(sorted(weight), key=weight.get, default="")
+        held[""] += weight
+        for end in (*(i for i, c in enumerate(path) if c == "/" and i), len(path)):
+            if path[path.rfind("/", 0, end) + 1:end].partition(".")[0] in SECTIONS:
+                held[path[:end]] += weight
+    return max((path for path in held if held[path] >= NEARLY_ALL * held[""]), key=lambda path: (path.count("/"), path), default="")
 
 
 def extract(page: str, region: str, template: frozenset[str]) -> str:
     blocks = [(path, text) for path, text in read_blocks(page) if not path.startswith("-") and _name(path, text) not in template]
-    inside = [text for path, text in blocks if path == region or path.startswith(region + "/")]
-    if not inside:  # a page unlike the others of its host
-        own = _region([[path, None, "", len(text)] for path, text in blocks])
-        inside = [text for path, text in blocks if path == own or path.startswith(own + "/")]
+    inside = [text for path, text in blocks if ARTICLE.search(path)]
+    if not inside:
+        within = lambda top: [text for path, text in blocks if path == top or path.startswith(top + "/")]
+        inside = within(region)
+        if 2 * sum(map(len, inside)) < sum(len(text) for _, text in blocks):  # a page unlike the others of its host
+            inside = within(_region((path, len(text)) for path, text in blocks))
     return "\n".join(inside)
 
 
@@ -206,7 +216,9 @@ def main_texts(pages: DataFrame) -> DataFrame:
             items, same = json.loads(wrapper)
             # Where nothing varies, the pages are copies of one another and show no template.
             varies = any(text is None and not path.startswith("-") for path, text, _, _ in items)
-            return _region(items), frozenset(same if n_pages >= PAGES and varies else ())
+            shown = n_pages >= PAGES and varies
+            weights = ((path, size if text is None or not shown else 0) for path, text, _, size in items)
+            return _region(weights), frozenset(same if shown else ())
 
         for batch in batches:
             for piece in pieces(batch, "html"):

@@ -194,6 +194,15 @@ def test_names_of_holders_do_not_hide_the_article(page):
     assert [text for path, text in html_text.read_blocks(page) if not path.startswith("-")] == ["Body"]
 
 
+def test_page_text_is_whole_without_an_article_element(spark):
+    words = lambda i, n: " ".join(f"w{i}x{k}" for k in range(n))
+    parts = lambda i: [f"intro {i}", words(i, 200), f"end {i}", words(i, 90)]
+    page = "<body><div class=top><p>Menu</div><div class=post><div class=a><p>{}<ul><li>{}</ul><p>{}</div><div class=b><p>{}</div></div>"
+    rows = [(i, "https://a.example/", page.format(*parts(i))) for i in range(6)]
+    got = html_text.main_texts(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert {r.page_id: r.text for r in got} == {i: "\n".join(parts(i)) for i in range(6)}
+
+
 @pytest.mark.parametrize("operator", [exact_duplicates, near_duplicates, remove_repeated_passages, mix_sources, scan_licenses, personal_data])
 def test_empty_tables(spark, operator):
     assert operator(spark.createDataFrame([], SCHEMA)).count() == 0
