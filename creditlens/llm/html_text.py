@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import difflib
 import functools
+import hashlib
 import html
 import json
 import re
@@ -104,7 +105,7 @@ def read_blocks(page: str) -> list[tuple[str, str]]:
 
 
 def fold(items: list) -> list:
-    """Replace runs that repeat by one of them, marked as repeated.  An item is [path, text, flags, size]."""
+    """Replace runs that repeat by one of them, marked as repeated.  An item is [path, digest of the text, flags, size]."""
     out: list = []
     for item in items:
         out.append(item)
@@ -131,14 +132,18 @@ def align(a: list, b: list) -> list:
     return fold(out)
 
 
+def _digest(text: str) -> str:
+    return hashlib.blake2b(text.encode("utf-8", "replace"), digest_size=16).hexdigest()
+
+
 def _name(path: str, text: str) -> str:
-    return f"{path}\n{text[:200]}"
+    return _digest(f"{path}\n{text}")
 
 
 def page_wrapper(page: str) -> list:
-    """A page's token stream as a wrapper, and the texts that all its pages share."""
+    """A page's token stream as a wrapper, and the names of the texts that all its pages share."""
     blocks = read_blocks(page)
-    return [fold([[path, text[:200], "", len(text)] for path, text in blocks]), sorted({_name(*block) for block in blocks})]
+    return [fold([[path, _digest(text), "", len(text)] for path, text in blocks]), sorted({_name(*block) for block in blocks})]
 
 
 def merge_wrappers(a: list, b: list) -> list:

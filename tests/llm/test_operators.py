@@ -203,6 +203,13 @@ def test_page_text_is_whole_without_an_article_element(spark):
     assert {r.page_id: r.text for r in got} == {i: "\n".join(parts(i)) for i in range(6)}
 
 
+def test_page_text_that_opens_like_the_template(spark):
+    opening = "Welcome to our standing introduction. " * 10
+    rows = [(i, "https://a.example/", f"<article><p>{opening} Report {i}<p>Note {i}<p>{opening}</article>") for i in range(6)]
+    got = html_text.main_texts(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert {r.page_id: r.text for r in got} == {i: f"{opening} Report {i}\nNote {i}".replace("  ", " ") for i in range(6)}
+
+
 @pytest.mark.parametrize("operator", [exact_duplicates, near_duplicates, remove_repeated_passages, mix_sources, scan_licenses, personal_data])
 def test_empty_tables(spark, operator):
     assert operator(spark.createDataFrame([], SCHEMA)).count() == 0
