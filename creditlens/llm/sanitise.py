@@ -3,8 +3,9 @@
 Addresses and numbers are protected entities with a fixed form.  Other words can give them away: a
 name that only ever stands next to one mail address reveals it.  How strongly a term reveals an entity
 is estimated from the corpus as their pointwise mutual information over the contexts (lines) in which
-they occur, measured against the entity's own information content.  Terms above the threshold are
-generalised, like the entities, to a tag that says what stood there.
+they occur, measured against the entity's own information content.  One shared line is discounted, as
+any word may stand beside an entity once, so rare entities are judged on less evidence but not on none.
+Terms above the threshold are generalised, like the entities, to a tag that says what stood there.
 """
 
 from __future__ import annotations
@@ -28,8 +29,8 @@ FORMS = {
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
 TERM = "term"
-#: Lines that a term must share with an entity before their co-occurrence counts as evidence.
-SUPPORT = 5
+#: Shared lines that are put down to chance.
+DISCOUNT = 1
 #: Share of an entity's information content from which on a term discloses it.
 DISCLOSURE = 0.9
 WORD = r"[\p{L}\p{M}\p{N}_]++"
@@ -87,11 +88,11 @@ def _values(line: Column) -> Column:
                       for kind, form in FORMS.items()))
 
 
-def disclosing_terms(texts: DataFrame, support: int = SUPPORT, disclosure: float = DISCLOSURE) -> DataFrame:
+def disclosing_terms(texts: DataFrame, disclosure: float = DISCLOSURE) -> DataFrame:
     """Terms that reveal an entity: ``term``.
 
     With n(t, e) lines that hold both, n(t) and n(e) that hold one, and N in all, the mutual information
-    log(N n(t, e) / (n(t) n(e))) is compared with the entity's information content log(N / n(e)).
+    log(N (n(t, e) - DISCOUNT) / (n(t) n(e))) is compared with the entity's information content log(N / n(e)).
     Repeated lines count once, or the copies of one text would make all its words suspicious.  n(t) is
     estimated by a sketch of the lines, so only sketches are shuffled and not every line of a common word.
     """
@@ -103,7 +104,7 @@ def disclosing_terms(texts: DataFrame, support: int = SUPPORT, disclosure: float
     context = stored(near.select(F.explode("values").alias("value"), without.alias("line"), F.xxhash64("line").alias("place")))
     held = context.groupBy("value").agg(F.count_distinct("place").alias("n_value"))
     shared = context.select("value", "place", F.explode(words).alias("term")).groupBy("value", "term").agg(
-        F.count_distinct("place").alias("n_both")).where(F.col("n_both") >= support)
+        F.count_distinct("place").alias("n_both")).where(F.col("n_both") > DISCOUNT)
     suspects = stored(shared.join(held, "value"))
     if not suspects.limit(1).count():
         return suspects.select("term")
@@ -112,7 +113,7 @@ def disclosing_terms(texts: DataFrame, support: int = SUPPORT, disclosure: float
     spread = lines.select(F.xxhash64("line").alias("place"), F.explode(words).alias("term")).join(
         suspects.select("term").distinct(), "term", "left_semi").groupBy("term").agg(F.approx_count_distinct("place").alias("n_term"))
     information = F.log2(F.col("n_lines") / F.col("n_value"))
-    mutual = information + F.log2(F.col("n_both") / F.col("n_term"))
+    mutual = information + F.log2((F.col("n_both") - DISCOUNT) / F.greatest("n_term", "n_both"))
     return stored(suspects.join(spread, "term").join(total).where(mutual >= disclosure * information).select("term").distinct())
 
 
@@ -126,7 +127,7 @@ def _term_spans(texts: DataFrame, terms: DataFrame) -> DataFrame:
 
 
 def personal_data(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
-                  support: int = SUPPORT, disclosure: float = DISCLOSURE) -> DataFrame:
+                  disclosure: float = DISCLOSURE) -> DataFrame:
     """Personal data in whole texts, and the terms that disclose it.
 
     A NULL text counts as empty.  Identifiers must be unique.  Returns one row per document: ``doc_id``
@@ -135,7 +136,7 @@ def personal_data(docs: DataFrame, id_column: str = "doc_id", text_column: str =
     """
     texts = docs.select(F.col(id_column).alias("doc_id"), F.coalesce(F.col(text_column), F.lit("")).alias("text"))
     entities = stored(_entities(texts))
-    terms = disclosing_terms(texts, support, disclosure)
+    terms = disclosing_terms(texts, disclosure)
     found = entities.drop("value")
     if terms.limit(1).count():
         found = found.unionByName(_term_spans(texts, terms).drop("value"))

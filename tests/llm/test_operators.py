@@ -151,6 +151,17 @@ def test_terms_that_reveal_an_address_are_generalised(spark):
     assert clean[500].text.startswith("[TERM]") and clean[501].text == "" and clean[25].text == rows[17][1]
 
 
+def test_names_beside_a_rare_address_are_generalised(spark):
+    # Made-up names and addresses.
+    rows = [(1, "Write to Zork at zed@corp.example today"), (2, "zed@corp.example is where Zork reads mail"), (3, "Zork: zed@corp.example"),
+            (4, "Only once beside ann@corp.example: Quux")]
+    rows += [(i, f"plain note {i}: write to the desk today, where one reads mail at noon") for i in range(20, 2000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    clean = by_id(sanitised(docs, personal_data(docs)))
+    assert [clean[i].text for i in (1, 2, 3, 4, 30)] == [
+        "Write to [TERM] at [EMAIL] today", "[EMAIL] is where [TERM] reads mail", "[TERM]: [EMAIL]", "Only once beside [EMAIL]: Quux", rows[14][1]]
+
+
 def test_licences_by_name_and_notice(spark):
     texts = ["Released under the MIT License.", "x\nPermission is hereby granted, free of charge, to any person obtaining a copy\ny",
              "gnu GENERAL public license; Apache-License", "no licence here", None]
