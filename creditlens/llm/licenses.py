@@ -1,7 +1,8 @@
 """Licences named or quoted in texts.
 
 Licence names are looked for as phrases.  Licence notices are found by an exact set-similarity join
-of text blocks (lines) with templates: a block matches if it holds enough of a template's words.
+of text blocks with templates: a block matches if it holds enough of a template's words.  Blocks are
+lines, and overlapping windows of words across lines, as notices are often wrapped.
 Words are ordered by how many blocks have them.  A matching block must have one of a template's first
 few words in that order (prefix filter), enough words at all (length filter), and enough of them from
 the shared word on (positional filter), so almost no block is compared in full.
@@ -10,6 +11,7 @@ the shared word on (positional filter), so almost no block is compared in full.
 from __future__ import annotations
 
 import math
+import re
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -99,18 +101,22 @@ def scan_licenses(docs: DataFrame, id_column: str = "doc_id", text_column: str =
     Returns one row per document: ``doc_id``, ``n_words``, ``n_base`` (places where a phrase's words stand
     in a row), ``first_word`` and ``last_word`` (the first and last such place, else NULL), ``base_labels``,
     ``labels`` (those of matching notices, too; both sorted and joined by commas) and ``score``: 1 for a
-    phrase, else the largest share of a template found in a line.
+    phrase, else the largest share of a template found in a block.
     """
     vocabulary = F.array_distinct(_words(F.lit(" ".join(s.lower() for group in templates.values() for s in group))))
     text = F.translate(F.coalesce(F.col(text_column), F.lit("")), UPPER, LOWER)
     read = docs.select(F.col(id_column).alias("doc_id"), text.alias("text")).select("doc_id", "text", _words(F.col("text")).alias("words"))
-    lines = F.filter(F.transform(F.split("text", "\n"), lambda line: F.array_intersect(_words(line), vocabulary)),
-                     lambda words: F.size(words) > 2)
+    # Each window begins half a window after the last one, so a notice of up to half a window lies within one.
+    half = math.ceil(1.5 * max(len(re.findall("[a-z0-9]+", s.lower())) for group in templates.values() for s in group))
+    windows = F.transform(F.sequence(F.lit(0), F.floor(F.size("words") / half).cast("int")), lambda i: F.slice("words", i * half + 1, 2 * half))
+    wrapped = F.when(F.contains("text", F.lit("\n")), windows).otherwise(F.array().cast("array<array<string>>"))
+    parts = F.concat(F.transform(F.split("text", "\n"), _words), wrapped)
+    held = F.filter(F.transform(parts, lambda words: F.array_intersect(words, vocabulary)), lambda words: F.size(words) > 2)
     scanned = stored(read.select(
         "doc_id", F.size("words").cast("long").alias("n_words"),
-        *(_places(F.col("words"), phrase).alias(f"at_{i}") for i, phrase in enumerate(phrases)), lines.alias("lines")))
+        *(_places(F.col("words"), phrase).alias(f"at_{i}") for i, phrase in enumerate(phrases)), held.alias("blocks")))
 
-    blocks = scanned.select("doc_id", F.posexplode("lines").alias("block", "words"))
+    blocks = scanned.select("doc_id", F.posexplode("blocks").alias("block", "words"))
     notices = license_matches(blocks, templates, containment).groupBy("doc_id").agg(
         F.collect_set("label").alias("noticed"), F.max("share").alias("share"))
     places = F.concat(*(f"at_{i}" for i in range(len(phrases))))

@@ -170,6 +170,14 @@ def test_licences_by_name_and_notice(spark):
         (1, 3, "mit", "mit"), (0, None, "", "mit"), (2, 1, "apache,gpl", "apache,gpl"), (0, None, "", ""), (0, None, "", "")]
 
 
+def test_wrapped_licence_notices(spark):
+    texts = ["/* Permission to use, copy, modify, and/or distribute this software for any\n * purpose with or without fee is hereby granted.",
+             "# This Source Code Form is subject to the terms of the Mozilla Public\n# License, v. 2.0.",
+             "word " * 300 + "Redistribution and\nuse in source and\nbinary forms, with\nor without\nmodification, are\npermitted " + "word " * 300]
+    got = by_id(scan_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")))
+    assert [got[i].labels for i in range(3)] == ["isc", "mpl", "bsd"]
+
+
 def test_disguised_words_are_restored_and_scored(spark):
     # Made-up texts; "moron" and "idiot" stand for abuse.
     rng = random.Random(1)
