@@ -3,11 +3,15 @@
 Toxic documents go first, then all but one of equal texts and of near-duplicates.  What is left is
 mixed by source and encoded.  Each stage is written out before the next one reads it, so a lost
 executor costs no more than the stage at hand.
+
+Identifiers may be missing or repeated, so the first stage numbers the rows it writes, and the others
+tell rows apart by ``row_id``.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from creditlens.llm import bpe
 from creditlens.llm.exact_duplicates import exact_duplicates
@@ -23,23 +27,28 @@ TOXIC = 0.3
 def without_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The documents that are probably not toxic, by what the folder's labels teach."""
     labels = spark.read.parquet(f"{data_dir.rstrip('/')}/labels.parquet")
-    scores = score_toxicity(docs, fit_toxicity(docs, labels))
-    return docs.join(scores.where(scores.score >= TOXIC), "doc_id", "left_anti")
+    scored = score_toxicity(docs, fit_toxicity(docs, labels), keep=tuple(docs.columns))
+    return scored.where(scored.score < TOXIC).drop("score").withColumn("row_id", F.monotonically_increasing_id())
 
 
 def without_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """One document, the latest, of each group with equal texts."""
-    return docs.join(exact_duplicates(docs, keep="largest").where("kept"), "doc_id", "left_semi")
+    rows = docs.select(F.struct("doc_id", "row_id").alias("id"), "text")
+    kept = exact_duplicates(rows, id_column="id", keep="largest").where("kept")
+    return docs.join(kept.select("doc_id.row_id"), "row_id", "left_semi")
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """One document, the earliest, of each group of near-duplicates."""
-    return docs.join(near_duplicates(docs).where("kept"), "doc_id", "left_semi")
+    groups = near_duplicates(docs, id_column="row_id").select(F.col("doc_id").alias("row_id"), "component_id")
+    earliest = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row_id")).alias("first")
+    kept = docs.select("row_id", "doc_id").join(groups, "row_id").groupBy("component_id").agg(earliest)
+    return docs.join(kept.select("first.row_id"), "row_id", "left_semi")
 
 
 def mixed(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Each source's documents as often as its weight in the mix asks for."""
-    return mixed_documents(docs, mix_sources(docs))
+    return mixed_documents(docs, mix_sources(docs, id_column="row_id", order_columns=("doc_id", "text")), id_column="row_id")
 
 
 def encoded(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

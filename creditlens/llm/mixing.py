@@ -48,22 +48,24 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...] = (1, 2, 3), max_e
 
 
 def mix_sources(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", source_column: str = "source",
-                weights: tuple[int, ...] = (1, 2, 3), max_epochs: int = MAX_EPOCHS, seed: int = 17) -> DataFrame:
+                weights: tuple[int, ...] = (1, 2, 3), max_epochs: int = MAX_EPOCHS, seed: int = 17,
+                order_columns: tuple[str, ...] = ()) -> DataFrame:
     """How many words the mix takes from each document.
 
     A document's size is its number of white-space separated words; NULL texts have none.  NULL is
     a source of its own.  The choice depends on identifiers and ``seed`` alone, so a rerun makes the
-    same one.  Identifiers must be unique.
+    same one.  Identifiers must be unique.  Where they differ from run to run, ``order_columns`` are
+    hashed in their place.
 
     Returns one row per document: ``doc_id``, ``source``, ``size``, ``source_size``, ``target`` (the
     source's budget) and ``taken`` (repeats counted; at the cut, the document's first words).
     """
     sized = stored(docs.select(
         F.col(id_column).alias("doc_id"), F.col(source_column).alias("source"),
-        F.coalesce(F.regexp_count(text_column, F.lit(WORDS)), F.lit(0)).cast("long").alias("size")))
+        F.coalesce(F.regexp_count(text_column, F.lit(WORDS)), F.lit(0)).cast("long").alias("size"),
+        F.xxhash64(*(order_columns or (id_column,)), F.lit(seed)).alias("key")))
     blocks = max(1, math.ceil(sized.count() / BLOCK_ROWS))
-    key = F.xxhash64("doc_id", F.lit(seed))
-    placed = sized.select("*", key.alias("key"), F.pmod(F.shiftright(key, 16), F.lit(blocks)).alias("block"))
+    placed = sized.withColumn("block", F.pmod(F.shiftright("key", 16), F.lit(blocks)))
 
     in_block = Window.partitionBy("source", "block").orderBy("key", "doc_id")
     running = placed.repartitionByRange("source", "block").withColumn("before", F.sum("size").over(in_block) - F.col("size"))

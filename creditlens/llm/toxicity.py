@@ -22,6 +22,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 from creditlens.llm.batches import pieces
 from creditlens.llm.stored import stored
@@ -206,8 +207,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id",
     return ToxicityModel(costs, _weights({f: n.sum(axis=0) for f, n in counts.items()}, sizes.sum(axis=0)), slope, offset)
 
 
-def score_toxicity(docs: DataFrame, model: ToxicityModel, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """``doc_id`` and ``score``, the probability that a whole text is toxic.  A NULL text counts as empty."""
+def score_toxicity(docs: DataFrame, model: ToxicityModel, text_column: str = "text", keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
+    """The columns of ``keep`` and ``score``, the probability that a whole text is toxic.  A NULL text counts as empty."""
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -219,11 +220,11 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, id_column: str = "doc_
             return tuple(word for word in restored(token, known.costs) if worth(word))
 
         for batch in batches:
-            for piece in pieces(batch, "text"):
+            for piece in pieces(batch, "_text"):
                 evidence = [_evidence({*chain.from_iterable(map(telling, tokens_of(text or "")))}, worth)
-                            for text in piece.column("text").to_pylist()]
+                            for text in piece.column("_text").to_pylist()]
                 score = 1 / (1 + np.exp(-np.clip(np.array(evidence) * known.slope + known.offset, -30, 30)))
-                yield pa.RecordBatch.from_arrays([piece.column("doc_id"), pa.array(score, pa.float64())], ["doc_id", "score"])
+                yield pa.RecordBatch.from_arrays([*(piece.column(c) for c in keep), pa.array(score, pa.float64())], [*keep, "score"])
 
-    return docs.select(F.col(id_column).alias("doc_id"), F.col(text_column).alias("text")).mapInArrow(
-        run, f"doc_id {dict(docs.dtypes)[id_column]}, score double")
+    schema = StructType([*docs.select(*keep).schema, StructField("score", DoubleType())])
+    return docs.select(*keep, F.col(text_column).alias("_text")).mapInArrow(run, schema)

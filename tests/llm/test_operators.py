@@ -13,6 +13,7 @@ import pytest
 import tiktoken
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from creditlens.llm import bpe, html_text, toxicity
 from creditlens.llm.exact_duplicates import exact_duplicates
 from creditlens.llm.fingerprints import fingerprints, likeness
@@ -21,6 +22,7 @@ from creditlens.llm.mixing import mix_sources, mixed_documents
 from creditlens.llm.near_duplicates import near_duplicates
 from creditlens.llm.repeated_passages import remove_repeated_passages
 from creditlens.llm.sanitise import personal_data, sanitised
+from creditlens.llm.stored import stored
 
 SCHEMA = "doc_id long, text string, source string, n long, block int, component string"
 
@@ -229,6 +231,19 @@ def test_page_text_that_opens_like_the_template(spark):
     assert {r.page_id: r.text for r in got} == {i: f"{opening} Report {i}\nNote {i}".replace("  ", " ") for i in range(6)}
 
 
+def test_corpus_keeps_rows_without_identifiers_and_one_of_repeated_rows(spark, scratch):
+    rng = random.Random(3)
+    text = lambda: " ".join("".join(rng.choices("abcdefgh", k=6)) for _ in range(40))
+    same = text()
+    rows = [(7, same), (7, same), (7, text()), (None, text()), (None, text()), (8, same + " end"), (9, None)]
+    docs = spark.createDataFrame([(i, t, "en", "web") for i, t in rows], "doc_id long, text string, lang string, source string")
+    spark.createDataFrame([], "doc_id long, toxic int").write.parquet(f"{scratch}/labels.parquet")
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        docs = stored(stage(spark, docs, scratch))
+    left = [(r.doc_id, r.text) for r in docs.collect()]
+    assert collections.Counter(left) == collections.Counter([rows[0], *rows[2:5]])
+
+
 @pytest.mark.parametrize("operator", [exact_duplicates, near_duplicates, remove_repeated_passages, mix_sources, scan_licenses, personal_data])
 def test_empty_tables(spark, operator):
     assert operator(spark.createDataFrame([], SCHEMA)).count() == 0
