@@ -1,8 +1,8 @@
 """Toxicity of texts whose words may be disguised.
 
 Words are restored first.  A disguised word is read as a noisy channel's output: each character may
-stand for several letters (1d10t), a repeated letter for one (idiiiot), and blanks or dots between
-single letters for nothing (i d i o t).  Of all readings, the Viterbi path through this lattice is the
+stand for several letters (1d10t), a repeated letter for one (idiiot), and a blank or dot between single
+letters for nothing or a word's end (an i d i o t).  Of all readings, the Viterbi path through this lattice is the
 likeliest under a trigram model of letters, which is counted over all texts.
 
 The restored words are then scored by how much more often they, or their beginnings, occur in texts
@@ -30,7 +30,7 @@ from creditlens.llm.stored import stored
 #: Letters that a character can stand for.
 DISGUISES = {"0": "o", "1": "il", "2": "z", "3": "e", "4": "a", "5": "s", "6": "g", "7": "t", "8": "b", "9": "g",
              "@": "a", "$": "s", "!": "i", "|": "il", "+": "t", "€": "e", "(": "c"}
-DISGUISED, DROPPED = 1.0, 0.5  # costs in nats
+DISGUISED, DOUBLED, DROPPED = 1.0, 2.5, 0.5  # costs in nats: a disguise, a second letter and a further one left out
 SYMBOLS = 28  # a word's end, a to z, and any other letter
 #: Labelled texts from which the score is learned, at most.
 SAMPLE = 20_000
@@ -40,9 +40,16 @@ BEGINNINGS = (4, 5, 6)
 TELLING = 4
 #: Tokens that a worker remembers.
 REMEMBERED = 150_000
-SPACED = re.compile(r"(?<![^\W_])[^\W_](?:[ .*_-][^\W_]){2,}(?![^\W_])")
+SPACED = re.compile(r"(?<![^\W_])(?:[^\W_]|[@$!|+€(])(?:[\s.*_-]{1,3}(?:[^\W_]|[@$!|+€(])){2,}(?![^\W_])")
+BETWEEN = re.compile(r"[\s.*_-]+")
 WORDS = re.compile(r"[^\W\d_]+")
-REPEATED = re.compile(r"(.)\1\1+")
+PARTS = re.compile(r"(?:[^\W_]|[@$!|+€(])+")
+REPEATED = re.compile(r"(.)\1+")
+NOISY = re.compile(rf"[{re.escape(''.join(DISGUISES))}]|(.)\1")
+NUMBER = re.compile(r"[$€+-]?[\d.,:/%-]+[$€+]?")
+#: Punctuation around words; what can stand for a letter may belong to the word.
+EDGES = ".,;:!?\"'()[]{}%&#*-_/\\<>=~^`"
+SURE_EDGES = "".join(c for c in EDGES if c not in DISGUISES)
 
 
 def letter_trigrams(docs: DataFrame) -> np.ndarray:
@@ -74,42 +81,54 @@ def _code(letter: str) -> int:
 
 
 def read_disguised(token: str, costs: np.ndarray) -> str:
-    """The likeliest reading of a lower-case token."""
-    paths = {(0, 0): (0.0, "")}
-    repeats = {i for run in REPEATED.finditer(token) for i in range(run.start() + 1, run.end())}
+    """The likeliest reading of a lower-case token, or of single letters with blanks between them."""
+    paths = {(0, 0): (0.0, None)}  # what was read is a chain of letters, the last one first
+    run = 0
     for i, char in enumerate(token):
-        options = [(letter, DISGUISED) for letter in DISGUISES.get(char, "")] or ([(char, 0.0)] if char.isalpha() else [("", 0.0)])
-        if i in repeats:
-            options.append(("", DROPPED))
+        if char == " ":
+            options = [("", 0.0), (" ", 0.0)]
+        else:
+            options = [(letter, DISGUISED) for letter in DISGUISES.get(char, "")] or ([(char, 0.0)] if char.isalpha() else [("", 0.0)])
+        run = run + 1 if i and char == token[i - 1] else 0
+        if run:
+            options.append(("", DOUBLED if run == 1 else DROPPED))
         reached = {}
         for (a, b), (cost, read) in paths.items():
             for letter, extra in options:
-                c = _code(letter) if letter else b
-                after = (b, c) if letter else (a, b)
-                total = cost + extra + (costs[(a * SYMBOLS + b) * SYMBOLS + c] if letter else 0.0)
+                total, after, longer = cost + extra, (a, b), read
+                if letter:
+                    c = 0 if letter == " " else _code(letter)
+                    total += costs[(a * SYMBOLS + b) * SYMBOLS + c]
+                    after, longer = (b, c) if c else (0, 0), (letter, read)
                 if after not in reached or total < reached[after][0]:
-                    reached[after] = total, read + letter
+                    reached[after] = total, longer
         paths = reached
-    return min((cost + costs[(a * SYMBOLS + b) * SYMBOLS], read) for (a, b), (cost, read) in paths.items())[1]
+    read = min(((cost + costs[(a * SYMBOLS + b) * SYMBOLS], read) for (a, b), (cost, read) in paths.items()), key=lambda x: x[0])[1]
+    letters = []
+    while read:
+        letter, read = read
+        letters.append(letter)
+    return "".join(reversed(letters))
 
 
 def tokens_of(text: str) -> set[str]:
-    """The different lower-case tokens of a text, spaced words put together as well."""
+    """The different lower-case tokens of a text, and its runs of single letters with one blank between them."""
     text = text.lower()
-    return {*text.split(), *(re.sub(r"[ .*_-]", "", spaced) for spaced in SPACED.findall(text))}
+    return {*text.split(), *(BETWEEN.sub(" ", spaced) for spaced in SPACED.findall(text))}
 
 
 def restored(token: str, costs: np.ndarray) -> tuple[str, ...]:
-    """The words that a token stands for."""
+    """The words that a token can stand for: as it is written, and as its disguises are read."""
     if token.isalpha() and not REPEATED.search(token):
         return (token,)
-    core = token.strip(".,;:!?\"'()[]{}%&#*-_/\\<>=~^`")
-    letters = sum(map(str.isalpha, core))
-    # Long tokens, numbers and tokens of several parts are no disguised words.
-    noisy = any(c in DISGUISES for c in core) and 3 * letters >= len(core) or REPEATED.search(core) and core.isalpha()
-    if noisy and 3 <= len(core) <= 40:
-        return (read_disguised(core, costs),)
-    return tuple(WORDS.findall(core))
+    if " " in token:
+        return tuple({*read_disguised(token, costs).split(), *restored(token.replace(" ", ""), costs)})
+    words = {*WORDS.findall(token)}
+    if NOISY.search(token) and not NUMBER.fullmatch(token.strip(EDGES)):
+        # A symbol at an edge is punctuation or a letter: "(lown" but "(clown)".
+        cores = {core.rstrip(right) for core in (token.lstrip(EDGES), token.lstrip(SURE_EDGES)) for right in (EDGES, SURE_EDGES)}
+        words.update(read_disguised(core, costs) for core in {*cores, *PARTS.findall(token)} if NOISY.search(core))
+    return tuple(words - {""})
 
 
 @dataclass

@@ -188,10 +188,12 @@ def test_disguised_words_are_restored_and_scored(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     labels = spark.createDataFrame([(i, int(i % 5 == 0)) for i in range(400)], "doc_id long, toxic int")
     model = toxicity.fit_toxicity(docs, labels)
-    new = spark.createDataFrame([(1, "what an 1d10t"), (2, "you m0r0n"), (3, "an i d i o t"), (4, "idiiiot"), (5, "the riot"), (6, None), (7, "")],
+    new = spark.createDataFrame([(1, "what an 1d10t"), (2, "you m0r0n"), (3, "an i d i o t"), (4, "idiiiot"), (5, "the riot"), (6, None), (7, ""),
+                                 (8, "1d107"), (9, "you are a m o r o n"), (10, "moroon"), (11, "!diot"), (12, "an iddiot!"), (13, "x" * 50 + "/m0r0n"),
+                                 (14, "in 1999 (or 2010)")],
                                 "doc_id long, text string")
     scores = {i: r.score for i, r in by_id(toxicity.score_toxicity(new, model)).items()}
-    assert min(scores[i] for i in (1, 2, 3, 4)) > 0.3 > max(scores[i] for i in (5, 6, 7))
+    assert min(scores[i] for i in (1, 2, 3, 4, 8, 9, 10, 11, 12, 13)) > 0.3 > max(scores[i] for i in (5, 6, 7, 14))
 
 
 def test_page_text_without_what_stands_beside_it(spark):
