@@ -7,7 +7,7 @@ a batch in pieces of a few megabytes; a single longer text is a piece of its own
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -16,6 +16,14 @@ import pyarrow.compute as pc
 PIECE_BYTES = 2 << 20
 
 
+def free_name(name: str, taken: Iterable[str]) -> str:
+    """``name``, or a longer one if a column is already called that (Spark ignores case)."""
+    used = {column.lower() for column in taken}
+    while name.lower() in used:
+        name += "_"
+    return name
+
+
 def pieces(batch: pa.RecordBatch, column: str, max_bytes: int = PIECE_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut ``batch`` into runs of rows whose ``column`` holds at most ``max_bytes`` (one row at least)."""
     if not batch.num_rows:

@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from creditlens.llm.batches import pieces, spans, utf8
+from creditlens.llm.batches import free_name, pieces, spans, utf8
 
 # Character classes.  CUT_1 and CUT_2 are apostrophes before s, t, m, d and before re, ve, ll.  A white-space
 # run before other text gives up its last character: LAST_BLANK (a space, which joins what follows) or LAST_WHITE.
@@ -35,8 +35,10 @@ LETTER, NUMBER, OTHER, CUT_1, CUT_2, LAST_BLANK, LAST_WHITE, WHITE, BREAK = rang
 FRESH, LETTERS, NUMBERS, OTHERS, OPEN, WHITES, LEFT_1, LEFT_2 = range(8)
 WHITE_SPACE = [*range(0x09, 0x0E), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]
 BLOCK = 128
-#: Distinct pieces a worker remembers before it starts afresh.
-CACHED_PIECES = 300_000
+#: Distinct pieces, and bytes of them, that a worker remembers before it starts afresh.
+CACHED_PIECES, CACHED_BYTES = 200_000, 4 << 20
+#: Bytes of text that are encoded at once, and pieces that are looked up at once.
+ENCODED_BYTES, LOOKED_UP = 256 << 10, 50_000
 #: Bytes from which on a piece is merged with a queue.
 LONG_PIECE = 100
 
@@ -120,15 +122,24 @@ class Vocabulary(dict):
 
     def clear(self) -> None:
         super().clear()
-        self.ids, self.ends = array("i"), array("q", [0])
+        self.ids, self.ends, self.held = array("i"), array("i", [0]), 0
 
     def __missing__(self, piece: bytes) -> int:
         whole = self.ranks.get(piece)
         self.ids.extend(self.merge(piece) if whole is None else [whole])
         self.ends.append(len(self.ids))
+        self.held += len(piece)
         self[piece] = len(self.ends) - 2
         return len(self.ends) - 2
 
+    def encoded(self, pieces: list[bytes]) -> np.ndarray:
+        """The pieces' token ids, one after another."""
+        if len(self) > CACHED_PIECES or self.held > CACHED_BYTES:
+            self.clear()
+        codes = np.fromiter(map(self.__getitem__, pieces), np.int32, len(pieces))
+        ends = np.array(self.ends)
+        return np.array(self.ids)[spans(ends[codes], ends[codes + 1] - ends[codes])]
+
     def merge(self, piece: bytes) -> list[int]:
         """Join neighbours, the lowest rank first and the leftmost of equal ones, until none has a rank."""
         if len(piece) > LONG_PIECE:
@@ -172,7 +183,8 @@ def _vocabulary(rank_file: bytes) -> Vocabulary:
 
 
 @functools.lru_cache(maxsize=2)
-def _token_bytes(rank_file: bytes) -> tuple[np.ndarray, np.ndarray]:
+def token_bytes(rank_file: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """All tokens' bytes in the order of their ranks, and where each begins (and one end more)."""
     ranks = _vocabulary(rank_file).ranks
     tokens = [b""] * (max(ranks.values()) + 1)
     for token, rank in ranks.items():
@@ -183,8 +195,6 @@ def _token_bytes(rank_file: bytes) -> tuple[np.ndarray, np.ndarray]:
 def encode_texts(texts: pa.Array, rank_file: bytes) -> tuple[pa.Array, pa.Array]:
     """Token ids of every text, and the byte offset at which each token starts in it."""
     vocabulary = _vocabulary(rank_file)
-    if len(vocabulary) > CACHED_PIECES:
-        vocabulary.clear()
     data, offsets = utf8(texts)
     raw = data.tobytes()
     chars = np.frombuffer(raw.decode("utf-8").encode("utf-32-le"), np.uint32)
@@ -193,12 +203,12 @@ def encode_texts(texts: pa.Array, rank_file: bytes) -> tuple[pa.Array, pa.Array]
     full = np.flatnonzero(np.diff(offsets))
     first[np.searchsorted(lead, offsets[full])] = True
     cuts = lead[piece_starts(chars, first)] if len(chars) else lead
-    bounds = [*cuts.tolist(), len(raw)]
-    codes = np.fromiter(map(vocabulary.__getitem__, [raw[a:b] for a, b in zip(bounds, bounds[1:])]), np.int64, len(cuts))
-    ends = np.array(vocabulary.ends)
-    counts = ends[codes + 1] - ends[codes]
-    ids = np.array(vocabulary.ids, np.int32)[spans(ends[codes], counts)]
-    sizes = np.diff(_token_bytes(rank_file)[1])[ids]
+    bounds, ids = np.append(cuts, len(raw)), [np.zeros(0, np.int32)]
+    for at in range(0, len(cuts), LOOKED_UP):
+        part = bounds[at:at + LOOKED_UP + 1].tolist()
+        ids.append(vocabulary.encoded([raw[a:b] for a, b in zip(part, part[1:])]))
+    ids = np.concatenate(ids)
+    sizes = np.diff(token_bytes(rank_file)[1])[ids]
     starts = np.cumsum(sizes) - sizes
     rows = np.searchsorted(starts, offsets)
     within = (starts - np.repeat(offsets[:-1], np.diff(rows))).astype(np.int32)
@@ -208,7 +218,7 @@ def encode_texts(texts: pa.Array, rank_file: bytes) -> tuple[pa.Array, pa.Array]
 
 def decode_tokens(ids: pa.ListArray, starts: pa.ListArray, rank_file: bytes) -> pa.Array:
     """Put every token's bytes where it starts."""
-    data, bounds = _token_bytes(rank_file)
+    data, bounds = token_bytes(rank_file)
     flat, within = ids.flatten().to_numpy(), starts.flatten().to_numpy().astype(np.int64)
     sizes = np.diff(bounds)[flat]
     rows = np.concatenate([[0], np.cumsum(ids.value_lengths().fill_null(0).to_numpy())])
@@ -231,15 +241,15 @@ def encode(docs: DataFrame, rank_file: bytes, text_column: str = "text", keep: t
     The vocabulary is of fixed size and goes to the workers with the code.
     """
     shared = docs.sparkSession.sparkContext.broadcast(rank_file)
-    kinds = dict(docs.dtypes)
+    kinds, text = dict(docs.dtypes), free_name("_text", keep)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for piece in pieces(batch, "_text"):
-                ids, starts = encode_texts(piece.column("_text"), shared.value)
+            for piece in pieces(batch, text, ENCODED_BYTES):
+                ids, starts = encode_texts(piece.column(text), shared.value)
                 yield pa.RecordBatch.from_arrays([*(piece.column(c) for c in keep), ids, starts], [*keep, "token_ids", "token_starts"])
 
-    return docs.select(*keep, F.col(text_column).alias("_text")).mapInArrow(
+    return docs.select(*keep, F.col(text_column).alias(text)).mapInArrow(
         run, ", ".join(f"{c} {kinds[c]}" for c in keep) + ", token_ids array<int>, token_starts array<int>")
 
 

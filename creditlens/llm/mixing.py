@@ -13,6 +13,7 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from creditlens.llm.batches import free_name
 from creditlens.llm.stored import stored
 
 #: Times a source may be repeated, at most.
@@ -90,9 +91,10 @@ def mixed_documents(docs: DataFrame, mix: DataFrame, id_column: str = "doc_id")
     Documents stay whole: the one at a source's cut comes along if at least half of it was taken.
     Documents without words add nothing to a mix and are left out.
     """
-    copies = mix.select(F.col("doc_id").alias("_id"), F.round(F.try_divide("taken", "size")).cast("int").alias("_copies")).where("_copies > 0")
-    return docs.join(copies, F.col(id_column) == F.col("_id")).withColumn(
-        "_copy", F.explode(F.sequence(F.lit(1), "_copies"))).select(*[docs[c] for c in docs.columns])
+    key, times, each = (free_name(name, docs.columns) for name in ("_id", "_copies", "_copy"))
+    copies = mix.select(F.col("doc_id").alias(key), F.round(F.try_divide("taken", "size")).cast("int").alias(times)).where(F.col(times) > 0)
+    return docs.join(copies, docs[id_column] == copies[key]).withColumn(
+        each, F.explode(F.sequence(F.lit(1), F.col(times)))).select(*[docs[c] for c in docs.columns])
 
 
 def _same(column: str, left: str, right: str) -> Column:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from creditlens.llm import bpe
+from creditlens.llm import alignment, bpe
 from creditlens.llm.exact_duplicates import exact_duplicates
 from creditlens.llm.html_text import main_texts
 from creditlens.llm.licenses import scan_licenses
@@ -13,6 +13,8 @@ from creditlens.llm.mixing import mix_sources
 from creditlens.llm.near_duplicates import near_duplicates
 from creditlens.llm.repeated_passages import remove_repeated_passages
 from creditlens.llm.sanitise import FORMS, TERM, personal_data
+from creditlens.llm.simhash import similar_documents
+from creditlens.llm.stored import stored
 from creditlens.llm.toxicity import fit_toxicity, score_toxicity
 
 
@@ -77,3 +79,18 @@ def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of every web page."""
     return main_texts(_table(spark, data_dir, "pages")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def similar_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's SimHash fingerprint, and the documents with nearly the same."""
+    return similar_documents(_table(spark, data_dir, "documents"))
+
+
+def aligned_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How two tokenizers' tokens of every document correspond, and how usual each correspondence is in the corpus."""
+    aligned = alignment.align_tokens(_table(spark, data_dir, "documents"), bpe.read_ranks(), alignment.read_piece_model())
+    groups = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256)).alias("groups_sha256")
+    kept = stored(aligned.select("doc_id", "n_a", "n_b", F.size("links").cast("long").alias("n_groups"), groups, "links"))
+    rated = alignment.rate_links(kept, stored(alignment.link_counts(kept)))
+    return kept.drop("links").join(rated, "doc_id", "left").fillna(0, ["n_links", "n_best", "count_sum"]).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")

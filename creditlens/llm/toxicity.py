@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
-from creditlens.llm.batches import pieces
+from creditlens.llm.batches import free_name, pieces
 from creditlens.llm.stored import stored
 
 #: Letters that a character can stand for.
@@ -226,9 +226,10 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id",
     return ToxicityModel(costs, _weights({f: n.sum(axis=0) for f, n in counts.items()}, sizes.sum(axis=0)), slope, offset)
 
 
-def score_toxicity(docs: DataFrame, model: ToxicityModel, text_column: str = "text", keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
-    """The columns of ``keep`` and ``score``, the probability that a whole text is toxic.  A NULL text counts as empty."""
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+def score_toxicity(docs: DataFrame, model: ToxicityModel, text_column: str = "text", keep: tuple[str, ...] = ("doc_id",),
+                   score_column: str = "score") -> DataFrame:
+    """The columns of ``keep`` and ``score_column``, the probability that a whole text is toxic.  A NULL text counts as empty."""
+    shared, text_name = docs.sparkSession.sparkContext.broadcast(model), free_name("_text", keep)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = shared.value
@@ -239,11 +240,11 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text_column: str = "te
             return tuple(word for word in restored(token, known.costs) if worth(word))
 
         for batch in batches:
-            for piece in pieces(batch, "_text"):
+            for piece in pieces(batch, text_name):
                 evidence = [_evidence({*chain.from_iterable(map(telling, tokens_of(text or "")))}, worth)
-                            for text in piece.column("_text").to_pylist()]
+                            for text in piece.column(text_name).to_pylist()]
                 score = 1 / (1 + np.exp(-np.clip(np.array(evidence) * known.slope + known.offset, -30, 30)))
-                yield pa.RecordBatch.from_arrays([*(piece.column(c) for c in keep), pa.array(score, pa.float64())], [*keep, "score"])
+                yield pa.RecordBatch.from_arrays([*(piece.column(c) for c in keep), pa.array(score, pa.float64())], [*keep, score_column])
 
-    schema = StructType([*docs.select(*keep).schema, StructField("score", DoubleType())])
-    return docs.select(*keep, F.col(text_column).alias("_text")).mapInArrow(run, schema)
+    schema = StructType([*docs.select(*keep).schema, StructField(score_column, DoubleType())])
+    return docs.select(*keep, F.col(text_column).alias(text_name)).mapInArrow(run, schema)

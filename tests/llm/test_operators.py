@@ -11,10 +11,12 @@ import re
 
 import pytest
 import tiktoken
+import xxhash
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from creditlens.llm import bpe, html_text, toxicity
+from creditlens.llm import bpe, html_text, simhash, toxicity
+from creditlens.llm.components import components
 from creditlens.llm.exact_duplicates import exact_duplicates
 from creditlens.llm.fingerprints import fingerprints, likeness
 from creditlens.llm.licenses import scan_licenses
@@ -57,6 +59,19 @@ def by_id(df) -> dict:
     return found
 
 
+def smallest_reachable(ids, linked) -> dict:
+    """For each identifier the smallest one it reaches over links, by comparing all pairs."""
+    component, links = {i: i for i in ids}, [(a, b) for a in ids for b in ids if a < b and linked(a, b)]
+    changed = True
+    while changed:
+        changed = False
+        for a, b in links:
+            if component[a] != component[b]:
+                component[a] = component[b] = min(component[a], component[b])
+                changed = True
+    return component
+
+
 def sha(data: bytes) -> str:
     return hashlib.sha256(data).hexdigest()
 
@@ -77,19 +92,46 @@ def test_near_duplicates_match_all_pairs(docs, texts, words, percent):
     for i, text in sorted(texts.items()):
         parts = re.findall(r"[^ \t-\r]+", re.sub("[A-Z]", lambda m: m[0].lower(), text))
         sets[i] = {tuple(parts[k:k + words]) for k in range(max(1, len(parts) - words + 1))} if parts else set()
-    component = {i: i for i in sets}
-    changed = True
-    while changed:
-        changed = False
-        for a in sets:
-            for b in sets:
-                if a < b and component[a] != component[b] and sets[a] and 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b]):
-                    component[a] = component[b] = min(component[a], component[b])
-                    changed = True
+    component = smallest_reachable(sets, lambda a, b: bool(sets[a]) and 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b]))
     got = by_id(near_duplicates(docs, words=words, percent=percent))
     assert {i: (r.n_shingles, r.component_id) for i, r in got.items()} == {i: (len(sets[i]), component[i]) for i in sets}
 
 
+def test_simhash_links_match_all_pairs(spark, docs, texts):
+    # Made-up texts from few words, so that many fingerprints are close without being equal.
+    rng = random.Random(11)
+    base = [rng.choice(["red", "Blue", "green", "é"]) for _ in range(150)]
+    more = {10_000 + i: " ".join([*base[:i % 90], "x", *base[i % 90 + i % 7:]]) for i in range(300)}
+    expected = {**texts, **more}
+    prints = {}
+    for i, text in expected.items():
+        parts = re.findall(r"[^ \t-\r]+", re.sub("[A-Z]", lambda m: m[0].lower(), text))
+        hashes = [xxhash.xxh64(" ".join(parts[k:k + 4]).encode(), 42).intdigest() for k in range(max(1, len(parts) - 3))] if parts else []
+        prints[i] = sum(1 << bit for bit in range(64) if 2 * sum(h >> bit & 1 for h in hashes) > len(hashes))
+    component = smallest_reachable(prints, lambda a, b: (prints[a] ^ prints[b]).bit_count() <= 4)
+    assert len({prints[i] for i in more}) > 20 > len({component[i] for i in more})
+    table = docs.select("doc_id", "text").union(spark.createDataFrame(list(more.items()), "doc_id long, text string"))
+    got = by_id(simhash.similar_documents(table))
+    assert {i: (r.fingerprint, r.component_id) for i, r in got.items()} == {i: (f"{prints[i]:016x}", component[i]) for i in expected}
+
+
+def test_large_buckets_of_fingerprints_are_compared_in_parts(spark, monkeypatch):
+    monkeypatch.setattr(simhash, "PART", 7)
+    rng = random.Random(4)
+    prints = {i: sum(1 << b for b in rng.sample(range(12), rng.randint(0, 9))) << rng.choice([0, 40]) for i in range(150)}
+    prints = {i: p for p, i in {p: i for i, p in prints.items()}.items()}
+    links = simhash.close_links(spark.createDataFrame(list(prints.items()), "id long, fingerprint long"), 1)
+    linked = {i: i for i in prints} | {r.id: r.component for r in components(links).collect()}
+    assert linked == smallest_reachable(prints, lambda a, b: (prints[a] ^ prints[b]).bit_count() <= 1)
+
+
+@pytest.mark.parametrize("n", [10, 10 ** 9, 10 ** 15])
+def test_masks_leave_no_close_fingerprints_apart(n):
+    rng = random.Random(n)
+    masks = simhash.block_masks(n, 4)
+    assert all(any(not mask & change for mask in masks) for change in (sum(1 << b for b in rng.sample(range(64), 4)) for _ in range(2000)))
+
+
 def test_repeated_passages(docs, texts):
     seen, got = set(), by_id(remove_repeated_passages(docs))
     for i, text in sorted(texts.items()):
@@ -240,12 +282,15 @@ def test_corpus_keeps_rows_without_identifiers_and_one_of_repeated_rows(spark, s
     rows = [(7, same), (7, same), (7, text()), (None, text()), (None, text()), (8, same + " end"), (9, None)]
     docs = spark.createDataFrame([(i, t, "en", "web") for i, t in rows], "doc_id long, text string, lang string, source string")
     spark.createDataFrame([], "doc_id long, toxic int").write.parquet(f"{scratch}/labels.parquet")
+    # Columns of the documents may be called like those that the stages add.
+    docs = docs.withColumns({name: F.lit(1) for name in ("score", "_text", "row_id", "_id", "_copies", "_copy")})
     for name, stage in corpus_pipeline.STAGES[:-1]:
         docs = stored(stage(spark, docs, scratch))
     left = [(r.doc_id, r.text) for r in docs.collect()]
     assert collections.Counter(left) == collections.Counter([rows[0], *rows[2:5]])
 
 
-@pytest.mark.parametrize("operator", [exact_duplicates, near_duplicates, remove_repeated_passages, mix_sources, scan_licenses, personal_data])
+@pytest.mark.parametrize("operator", [exact_duplicates, near_duplicates, remove_repeated_passages, mix_sources, scan_licenses, personal_data,
+                                      simhash.similar_documents])
 def test_empty_tables(spark, operator):
     assert operator(spark.createDataFrame([], SCHEMA)).count() == 0
