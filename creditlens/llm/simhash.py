@@ -68,7 +68,7 @@ def block_masks(n: int, bits: int) -> list[int]:
 
     The more fingerprints there are, the more blocks are compared at once.
     """
-    count = next(b for b in range(bits + 1, 64) if n <= BY_CHANCE << (64 * (b - bits) // b) or b == 2 * bits)
+    count = next(b for b in range(bits + 2, 64) if n <= BY_CHANCE << (64 * (b - bits) // b) or b == 2 * bits)
     cuts = [64 * i // count for i in range(count + 1)]
     blocks = [(1 << b) - (1 << a) for a, b in zip(cuts, cuts[1:])]
     return [sum(chosen) for chosen in itertools.combinations(blocks, count - bits)]
