@@ -12,6 +12,7 @@ one vocabulary is the usual counterpart of one of the other's.
 
 from __future__ import annotations
 
+import base64
 import functools
 import itertools
 import os
@@ -20,6 +21,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import sentencepiece
+import tiktoken
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -27,7 +29,9 @@ from creditlens.llm.batches import pieces, spans, utf8
 from creditlens.llm.bpe import ENCODED_BYTES, encode_texts, token_bytes
 
 BLANK = "▁"
-#: Characters from which on a text is given to the piece model in parts.
+#: Where a text is cut before the pieces are merged by rank.
+SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: Characters from which on a text is given to the piece model in parts, and encoded without patterns.
 LONG_TEXT = 100_000
 
 
@@ -46,6 +50,19 @@ def _piece_model(model: bytes) -> tuple[sentencepiece.SentencePieceProcessor, np
             not any(BLANK in name.lstrip(BLANK) for name in names))
 
 
+@functools.lru_cache(maxsize=2)
+def _rank_encoder(ranks: bytes) -> tiktoken.Encoding:
+    known = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
+    return tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=known, special_tokens={})
+
+
+def encode_ranked(text: str, ranks: bytes) -> list[int]:
+    """The token ids of one text.  The other encoder's patterns give up on very long runs of white space."""
+    if len(text) > LONG_TEXT:
+        return encode_texts(pa.array([text]), ranks)[0][0].as_py()
+    return _rank_encoder(ranks).encode_ordinary(text)
+
+
 def _parts(text: str) -> list[str]:
     """Cut a long text before words.  The model puts the blank that is left out here before each part again."""
     parts, start = [], 0
@@ -115,10 +132,11 @@ def align_texts(texts: pa.Array, ranks: bytes, model: bytes) -> dict[str, pa.Arr
     owner = np.repeat(np.flatnonzero(good), spelt[good])
     good[owner[~same]] = False
     b_ids, b_row, b_sizes = b_ids[good[row]], row[good[row]], sizes[good[row]]
-    a_lists, _ = encode_texts(pa.array([text if ok else "" for text, ok in zip(spaced, good.tolist())], pa.large_string()), ranks)
-    a_ids = a_lists.flatten().to_numpy()
-    a_data, a_bounds = token_bytes(ranks)
-    a_row = np.repeat(np.arange(len(texts)), a_lists.value_lengths().to_numpy())
+    a_lists = [encode_ranked(text, ranks) if ok else [] for text, ok in zip(spaced, good.tolist())]
+    n_a = np.fromiter(map(len, a_lists), np.int64, len(texts))
+    a_ids = np.fromiter(itertools.chain.from_iterable(a_lists), np.int32, n_a.sum())
+    a_bounds = token_bytes(ranks)[1]
+    a_row = np.repeat(np.arange(len(texts)), n_a)
 
     a_ends, b_ends = np.cumsum(np.diff(a_bounds)[a_ids]), np.cumsum(b_sizes)
     after = np.searchsorted(a_row, np.arange(len(texts)), "right")
@@ -135,7 +153,7 @@ def align_texts(texts: pa.Array, ranks: bytes, model: bytes) -> dict[str, pa.Arr
     codes[np.arange(len(a_ids)) + np.append(0, cuts_b + 1)[groups_a]] = 2 * a_ids + last_a
     codes[np.arange(len(b_ids)) + (cuts_a + 1)[groups_b] if len(b_ids) else []] = n_names + 2 * b_ids + last_b
     names = _all_names(len(a_bounds) - 1, len(b_bounds) - 1)
-    n_a, n_b = np.bincount(a_row, minlength=len(texts)), np.bincount(b_row, minlength=len(texts))
+    n_b = np.bincount(b_row, minlength=len(texts))
     written, ends = [*map(names.__getitem__, codes.tolist())], np.append(0, np.cumsum(n_a + n_b)).tolist()
     groups = ["".join(written[i:j])[:-1] for i, j in zip(ends, ends[1:])]
     links = (a_ids[cuts_a].astype(np.int64) << 32) | b_ids[cuts_b]

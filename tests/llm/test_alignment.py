@@ -71,6 +71,12 @@ def test_aligned_tokens_match_the_tokenizers(spark, monkeypatch):
                      for i, row in enumerate(rows) if row[3]}
 
 
+@pytest.mark.parametrize("text", [" " * 99_000 + "a", "\n" * 1_500_000 + "a b", "word " * 60_000])
+def test_very_long_texts(text):
+    found = alignment.align_texts(alignment.pa.array([text, "b"]), bpe.read_ranks(), alignment.read_piece_model())
+    assert min(found["n_a"].to_pylist()) > 0 and found["groups"][0].as_py().count(";") == len(found["links"][0]) - 1
+
+
 @pytest.mark.parametrize("texts", [[], [None]])
 def test_nothing_to_align(spark, texts):
     docs = spark.createDataFrame([(i, text) for i, text in enumerate(texts)], "doc_id long, text string")
