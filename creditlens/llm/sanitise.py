@@ -33,6 +33,10 @@ TERM = "term"
 DISCOUNT = 1
 #: Share of an entity's information content from which on a term discloses it.
 DISCLOSURE = 0.9
+#: Words at either end of a line by which copies of it are told.
+EDGE = 5
+#: Terms that are sent to all executors, at most (some 50 MB).
+BROADCAST_TERMS = 500_000
 WORD = r"[\p{L}\p{M}\p{N}_]++"
 
 
@@ -88,39 +92,55 @@ def _values(line: Column) -> Column:
                       for kind, form in FORMS.items()))
 
 
+def _worded(lines: DataFrame, *keep: str) -> DataFrame:
+    """``keep``, each line's different ``words``, and hashes of its first and last few words."""
+    words = F.regexp_extract_all(F.lower("line"), F.lit(WORD), F.lit(0))
+    last = F.slice("each", F.greatest(F.size("each") - EDGE + 1, F.lit(1)), EDGE)
+    return lines.select(*keep, words.alias("each")).select(
+        *keep, F.array_distinct("each").alias("words"), F.xxhash64(F.slice("each", 1, EDGE)).alias("first"), F.xxhash64(last).alias("last"))
+
+
+def _n_lines() -> Column:
+    """Different lines.  Those that begin or end alike count once, as copies of a text often differ in a word."""
+    return F.least(F.count_distinct("first"), F.count_distinct("last"))
+
+
+def _sized(terms: DataFrame) -> DataFrame:
+    """``terms`` (stored) for a join with words, which are filtered in place unless there are very many terms."""
+    return F.broadcast(terms) if terms.count() <= BROADCAST_TERMS else terms
+
+
 def disclosing_terms(texts: DataFrame, disclosure: float = DISCLOSURE) -> DataFrame:
     """Terms that reveal an entity: ``term``.
 
     With n(t, e) lines that hold both, n(t) and n(e) that hold one, and N in all, the mutual information
     log(N (n(t, e) - DISCOUNT) / (n(t) n(e))) is compared with the entity's information content log(N / n(e)).
-    Repeated lines count once, or the copies of one text would make all its words suspicious.  n(t) is
-    estimated by a sketch of the lines, so only sketches are shuffled and not every line of a common word.
+    So a term discloses an entity up to a certain n(t), which most words exceed in the lines with entities
+    alone.  Only those that don't are looked for in all lines.
     """
-    line = F.explode(F.split("text", "\n"))
-    words = F.array_distinct(F.regexp_extract_all(F.lower("line"), F.lit(WORD), F.lit(0)))
-    near = texts.select(line.alias("line")).where(F.col("line").rlike("[0-9@]")).select(
+    lines = texts.select(F.explode(F.split("text", "\n")).alias("line"))
+    near = lines.where(F.col("line").rlike("[0-9@]")).select(
         "line", _values(F.col("line")).alias("values")).where(F.size("values") > 0).distinct()
     without = F.regexp_replace("line", "|".join(f"(?:{form})" for form in FORMS.values()), " ")
-    context = stored(near.select(F.explode("values").alias("value"), without.alias("line"), F.xxhash64("line").alias("place")))
-    held = context.groupBy("value").agg(F.count_distinct("place").alias("n_value"))
-    shared = context.select("value", "place", F.explode(words).alias("term")).groupBy("value", "term").agg(
-        F.count_distinct("place").alias("n_both")).where(F.col("n_both") > DISCOUNT)
-    suspects = stored(shared.join(held, "value"))
-    if not suspects.limit(1).count():
-        return suspects.select("term")
-    lines = texts.select(line.alias("line"))
-    total = F.broadcast(lines.agg(F.count("*").alias("n_lines")))
-    spread = lines.select(F.xxhash64("line").alias("place"), F.explode(words).alias("term")).join(
-        suspects.select("term").distinct(), "term", "left_semi").groupBy("term").agg(F.approx_count_distinct("place").alias("n_term"))
-    information = F.log2(F.col("n_lines") / F.col("n_value"))
-    mutual = information + F.log2((F.col("n_both") - DISCOUNT) / F.greatest("n_term", "n_both"))
-    return stored(suspects.join(spread, "term").join(total).where(mutual >= disclosure * information).select("term").distinct())
+    context = stored(_worded(near.select(F.explode("values").alias("value"), without.alias("line")), "value"))
+    held = context.groupBy("value").agg(_n_lines().alias("n_value"))
+    near_words = context.select("value", "first", "last", F.explode("words").alias("term"))
+    shared = near_words.groupBy("value", "term").agg(_n_lines().alias("n_both")).where(F.col("n_both") > DISCOUNT)
+    information = F.log2(F.lit(lines.count()) / F.col("n_value"))
+    most = F.floor((F.col("n_both") - DISCOUNT) * F.pow(F.lit(2.0), (1 - disclosure) * information) + 1e-9)
+    suspects = shared.join(held, "value").groupBy("term").agg(F.max(F.when(most >= F.col("n_both"), most)).alias("most"))
+    spread = near_words.groupBy("term").agg(_n_lines().alias("n_near"))
+    rare = stored(suspects.join(spread, "term").where("most >= n_near").select("term", "most"))
+    if not rare.limit(1).count():
+        return rare.select("term")
+    found = _worded(lines).select("first", "last", F.explode("words").alias("term")).join(_sized(rare), "term")
+    return stored(found.groupBy("term").agg(_n_lines().alias("n_term"), F.first("most").alias("most")).where("n_term <= most").select("term"))
 
 
 def _term_spans(texts: DataFrame, terms: DataFrame) -> DataFrame:
     words = F.explode(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(WORD), F.lit(0))))
     # Written out, so that Spark knows how small it is before it decides whether to shuffle the texts.
-    held = stored(texts.select("doc_id", words.alias("term")).join(terms, "term").groupBy("doc_id").agg(F.collect_list("term").alias("terms")))
+    held = stored(texts.select("doc_id", words.alias("term")).join(_sized(terms), "term").groupBy("doc_id").agg(F.collect_list("term").alias("terms")))
     letter = WORD.removesuffix("++")
     pattern = F.concat(F.lit(f"(?iu)(?<!{letter})(?:"), F.array_join("terms", "|"), F.lit(f")(?!{letter})"))
     return _matches(texts.join(held, "doc_id").select("doc_id", "text", pattern.alias("pattern")), {TERM: F.col("pattern")})
