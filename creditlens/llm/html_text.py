@@ -8,7 +8,7 @@ per host from its own pages, and few of them are left to merge.
 
 A page is read through its host's wrapper: what stands in slots of the region with the main text is
 kept; text that is the same on every page belongs to the template.  Articles and main parts are kept
-whole; without any, the region is the deepest section that holds nearly all text in slots.
+whole, with their own headers and with what all of them share; without any, the region is the deepest section that holds nearly all text in slots.
 """
 
 from __future__ import annotations
@@ -97,7 +97,8 @@ def read_blocks(page: str) -> list[tuple[str, str]]:
             elif any(map(ASIDE_NAME.fullmatch, names)):
                 within = (*within, len(named))
                 named.append([any(map(LISTED_NAME.fullmatch, names)), 0, 0])
-            path.append((f"{above}/{tag}.{'.'.join(names)}", beside or tag in ASIDE, within))
+            own_header = tag == "header" and ARTICLE.search(above)
+            path.append((f"{above}/{tag}.{'.'.join(names)}", beside or tag in ASIDE and not own_header, within))
     held.append(page[at:])
     close_block()
     excluded = [not mains and (not articles or listed and articles < n_articles) for listed, articles, mains in named]
@@ -164,7 +165,8 @@ def _region(weights: Iterable[tuple[str, float]]) -> str:
 
 
 def extract(page: str, region: str, template: frozenset[str]) -> str:
-    blocks = [(path, text) for path, text in read_blocks(page) if not path.startswith("-") and _name(path, text) not in template]
+    blocks = [(path, text) for path, text in read_blocks(page)
+              if not path.startswith("-") and (ARTICLE.search(path) or _name(path, text) not in template)]
     inside = [text for path, text in blocks if ARTICLE.search(path)]
     if not inside:
         within = lambda top: [text for path, text in blocks if path == top or path.startswith(top + "/")]

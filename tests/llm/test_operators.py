@@ -244,7 +244,15 @@ def test_page_text_without_what_stands_beside_it(spark):
             '<div id="comments"><p>First! {1}</p></div><footer>&copy; us</footer>')
     rows = [(i, "https://a.example/x" if i < 8 else "https://b.example/", page.format("article" if i < 8 else "div", i)) for i in range(16)]
     got = {r.page_id: r.text for r in html_text.main_texts(spark.createDataFrame([*rows, (99, None, None)], "page_id long, url string, html string")).collect()}
-    assert got == {i: f"Title {i}\nBody & soul {i}\nMore {i}" for i in range(16)} | {99: ""}
+    # What all pages share is part of an article; elsewhere it belongs to the template.
+    assert got == {i: f"Title {i}\nBody & soul {i}\nMore {i}" + "\nSubscribe now" * (i < 8) for i in range(16)} | {99: ""}
+
+
+def test_articles_keep_their_headings_and_titles(spark):
+    page = "<header>Site</header><article><header><h1>Dish {0}</h1></header><h2>Ingredients</h2><p>Salt {0}<h2>Method</h2><p>Stir.</article>"
+    rows = [(i, "https://a.example/", page.format(i)) for i in range(6)]
+    got = html_text.main_texts(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert {r.page_id: r.text for r in got} == {i: f"Dish {i}\nIngredients\nSalt {i}\nMethod\nStir." for i in range(6)}
 
 
 @pytest.mark.parametrize("page", [
@@ -270,7 +278,7 @@ def test_page_text_is_whole_without_an_article_element(spark):
 
 def test_page_text_that_opens_like_the_template(spark):
     opening = "Welcome to our standing introduction. " * 10
-    rows = [(i, "https://a.example/", f"<article><p>{opening} Report {i}<p>Note {i}<p>{opening}</article>") for i in range(6)]
+    rows = [(i, "https://a.example/", f"<div><p>{opening} Report {i}<p>Note {i}<p>{opening}</div>") for i in range(6)]
     got = html_text.main_texts(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
     assert {r.page_id: r.text for r in got} == {i: f"{opening} Report {i}\nNote {i}".replace("  ", " ") for i in range(6)}
 
