@@ -1,8 +1,8 @@
 """Licences named or quoted in texts.
 
 Licence names are looked for as phrases.  Licence notices are found by an exact set-similarity join
-of text blocks with templates: a block matches if it holds enough of a template's words.  Blocks are
-lines, and overlapping windows of words across lines, as notices are often wrapped.
+of text blocks with templates: a block matches if enough of a template's words stand close together in it.
+Blocks are overlapping windows of words, whatever the lines, as notices are often wrapped.
 Words are ordered by how many blocks have them.  A matching block must have one of a template's first
 few words in that order (prefix filter), enough words at all (length filter), and enough of them from
 the shared word on (positional filter), so almost no block is compared in full.
@@ -64,30 +64,41 @@ def _all(conditions) -> Column:
     return out
 
 
+def _needed(size: int, containment: float) -> int:
+    return math.ceil(size * containment - 1e-9)
+
+
+def _template_words(sentence: str) -> list[str]:
+    return [*dict.fromkeys(re.findall("[a-z0-9]+", sentence.lower()))]
+
+
 def license_matches(blocks: DataFrame, templates: dict[str, list[str]], containment: float) -> DataFrame:
-    """Blocks that hold at least the share ``containment`` of a template's words: ``doc_id``, ``label``, ``share``.
+    """Templates of which a block holds at least the share ``containment``: ``doc_id``, ``label``, ``share``.
 
-    ``blocks`` holds ``doc_id``, ``block`` (a number) and ``words``, its distinct words among the templates'.
+    ``blocks`` holds ``doc_id``, ``block`` (a number), ``words`` (its different words among the templates') and
+    ``hits``: each place ``at`` and ``word`` where one stands.  A template's words must stand within one and a
+    half times its length.
     """
-    spark = blocks.sparkSession
-    given = [(label, sentence) for label, sentences in templates.items() for sentence in sentences]
-    sets = spark.range(1).select(F.inline(F.array(*(
-        F.struct(F.lit(i).alias("template"), F.lit(label).alias("label"), F.lit(sentence.lower()).alias("sentence"))
-        for i, (label, sentence) in enumerate(given))))).withColumn("all_words", F.array_distinct(_words(F.col("sentence"))))
-    # One row per word of the templates: a vocabulary fixed in this module.
-    held = blocks.select(F.explode("words").alias("word")).groupBy("word").agg(F.count("*").alias("held_by"))
-    ranked = sets.select("template", "label", F.size("all_words").alias("size"), F.explode("all_words").alias("word")).join(
-        held, "word", "left").fillna(0, ["held_by"])
-    by_rarity = ranked.groupBy("template", "label", "size").agg(
-        F.transform(F.array_sort(F.collect_list(F.struct("held_by", "word"))), lambda x: x["word"]).alias("ordered"))
-    need = F.ceil(F.col("size") * F.lit(containment)).cast("int")
-    prefixes = by_rarity.select("template", "label", "size", "ordered", need.alias("need"), F.posexplode("ordered").alias("place", "word")).where(
-        "place <= size - need")
-    found = blocks.where(F.size("words") >= min(math.ceil(containment * len(set(s.split()))) for _, s in given) // 2).select(
-        "doc_id", "block", "words", F.explode("words").alias("word")).join(F.broadcast(prefixes), "word")
-    able = (F.size("words") >= F.col("need")) & (F.col("size") - F.col("place") >= F.col("need"))
-    shared = F.size(F.array_intersect("words", "ordered"))
-    return found.where(able).where(shared >= F.col("need")).select("doc_id", "label", (shared / F.col("size")).alias("share"))
+    sets = [(label, _template_words(sentence)) for label, sentences in templates.items() for sentence in sentences]
+    # One row per word of the templates, which are given and small.
+    counted = {row.word: row.n for row in blocks.select(F.explode("words").alias("word")).groupBy("word").agg(F.count("*").alias("n")).collect()}
+    by_rarity = lambda words: sorted(words, key=lambda word: (counted.get(word, 0), word))
+    order = F.array(*map(F.lit, by_rarity({word for _, words in sets for word in words})))
+    rows = [(label, by_rarity(words), place, word, _needed(len(words), containment)) for label, words in sets
+            for place, word in enumerate(by_rarity(words)[:len(words) - _needed(len(words), containment) + 1])]
+    prefixes = blocks.sparkSession.range(1).select(F.inline(F.array(*(
+        F.struct(F.lit(label).alias("label"), F.array(*map(F.lit, words)).alias("ordered"), F.lit(place).alias("place"),
+                 F.lit(word).alias("word"), F.lit(need).alias("need")) for label, words, place, word, need in rows))))
+    ranked = blocks.select("doc_id", "block", "hits", F.array_intersect(order, "words").alias("words"))
+    # From the first word that both have, in the common order, either must have enough words left.
+    left = F.least(F.size("words") - F.col("at_block"), F.size("ordered") - F.col("place"))
+    near = ranked.select("doc_id", "block", "hits", "words", F.posexplode("words").alias("at_block", "word")).join(
+        F.broadcast(prefixes), "word").where(left >= F.col("need")).where(F.size(F.array_intersect("words", "ordered")) >= F.col("need"))
+    reach = F.ceil(1.5 * F.size("ordered"))
+    within = lambda start: F.size(F.array_intersect(F.transform(F.filter(
+        "hits", lambda x: (x["at"] >= start) & (x["at"] < start + reach)), lambda x: x["word"]), F.col("ordered")))
+    held = F.array_max(F.transform("hits", lambda x: within(x["at"])))
+    return near.withColumn("held", held).where("held >= need").select("doc_id", "label", (F.col("held") / F.size("ordered")).alias("share"))
 
 
 def scan_licenses(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
@@ -103,20 +114,22 @@ def scan_licenses(docs: DataFrame, id_column: str = "doc_id", text_column: str =
     ``labels`` (those of matching notices, too; both sorted and joined by commas) and ``score``: 1 for a
     phrase, else the largest share of a template found in a block.
     """
-    vocabulary = F.array_distinct(_words(F.lit(" ".join(s.lower() for group in templates.values() for s in group))))
+    sets = [_template_words(sentence) for sentences in templates.values() for sentence in sentences]
+    vocabulary = F.array(*map(F.lit, sorted({word for words in sets for word in words})))
     text = F.translate(F.coalesce(F.col(text_column), F.lit("")), UPPER, LOWER)
-    read = docs.select(F.col(id_column).alias("doc_id"), text.alias("text")).select("doc_id", "text", _words(F.col("text")).alias("words"))
+    read = docs.select(F.col(id_column).alias("doc_id"), _words(text).alias("words"))
     # Each window begins half a window after the last one, so a notice of up to half a window lies within one.
-    half = math.ceil(1.5 * max(len(re.findall("[a-z0-9]+", s.lower())) for group in templates.values() for s in group))
+    half = math.ceil(1.5 * max(map(len, sets)))
     windows = F.transform(F.sequence(F.lit(0), F.floor(F.size("words") / half).cast("int")), lambda i: F.slice("words", i * half + 1, 2 * half))
-    wrapped = F.when(F.contains("text", F.lit("\n")), windows).otherwise(F.array().cast("array<array<string>>"))
-    parts = F.concat(F.transform(F.split("text", "\n"), _words), wrapped)
-    held = F.filter(F.transform(parts, lambda words: F.array_intersect(words, vocabulary)), lambda words: F.size(words) > 2)
+    known = F.filter(F.transform(windows, lambda words: F.struct(words.alias("all"), F.array_intersect(words, vocabulary).alias("words"))),
+                     lambda x: F.size(x["words"]) >= min(_needed(len(words), containment) for words in sets))
+    hits = lambda x: F.filter(F.transform(x["all"], lambda word, i: F.struct(i.alias("at"), word.alias("word"))), lambda y: F.array_contains(x["words"], y["word"]))
     scanned = stored(read.select(
         "doc_id", F.size("words").cast("long").alias("n_words"),
-        *(_places(F.col("words"), phrase).alias(f"at_{i}") for i, phrase in enumerate(phrases)), held.alias("blocks")))
+        *(_places(F.col("words"), phrase).alias(f"at_{i}") for i, phrase in enumerate(phrases)),
+        F.transform(known, lambda x: F.struct(x["words"].alias("words"), hits(x).alias("hits"))).alias("blocks")))
 
-    blocks = scanned.select("doc_id", F.posexplode("blocks").alias("block", "words"))
+    blocks = scanned.select("doc_id", F.posexplode("blocks").alias("block", "held")).select("doc_id", "block", "held.words", "held.hits")
     notices = license_matches(blocks, templates, containment).groupBy("doc_id").agg(
         F.collect_set("label").alias("noticed"), F.max("share").alias("share"))
     places = F.concat(*(f"at_{i}" for i in range(len(phrases))))

@@ -222,6 +222,29 @@ def test_wrapped_licence_notices(spark):
     assert [got[i].labels for i in range(3)] == ["isc", "mpl", "bsd"]
 
 
+def test_scattered_words_are_no_notice(spark):
+    notice = "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee".split()
+    texts = [" ".join(word + " x" * gap for word in notice) for gap in (0, 60, 3)] + ["(c) Spam Eggs, all yours", "spam " * 90 + "eggs"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = by_id(scan_licenses(docs))
+    assert [(got[i].labels, got[i].score) for i in range(5)] == [("isc", 1.0), *[("", 0.0)] * 4]
+    got = by_id(scan_licenses(docs, templates={"own": ["spam eggs"]}))
+    assert [got[i].labels for i in range(5)] == ["", "", "", "own", "own"]
+
+
+def test_licence_scan_matches_plain_search(spark, docs, texts):
+    rng = random.Random(9)
+    parts = ["MIT", "License", "license", "apache", "general", "public", "mit-license", "é", "x", "\n", "GNU"]
+    more = {10_000 + i: " ".join(rng.choices(parts, k=rng.randint(0, 40))) for i in range(300)}
+    got = by_id(scan_licenses(docs.select("doc_id", "text").union(spark.createDataFrame(list(more.items()), "doc_id long, text string"))))
+    for i, text in (texts | more).items():
+        words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", re.sub("[A-Z]", lambda m: m[0].lower(), text))
+        found = [(k, label) for phrase, label in (("mit license", "mit"), ("apache license", "apache"), ("general public license", "gpl"))
+                 for k in range(len(words)) if words[k:k + len(phrase.split())] == phrase.split()]
+        places = [k for k, _ in found]
+        assert tuple(got[i])[1:6] == (len(words), len(found), min(places, default=None), max(places, default=None), ",".join(sorted({x for _, x in found})))
+
+
 def test_disguised_words_are_restored_and_scored(spark):
     # Made-up texts; "moron" and "idiot" stand for abuse.
     rng = random.Random(1)
