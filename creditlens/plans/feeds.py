@@ -2,9 +2,8 @@
 
 Each feed turns a table into ``key, value`` text messages with built-in column
 expressions, so it runs as one distributed map (plus a join for the enriched
-feed) and publishes from every task in parallel.  Global time order is opt-in
-(``time_ordered=True``): a sorted publish costs a range shuffle, and the
-consumers of these topics do not need it.
+feed) and publishes from every task in parallel.  Consumers that replay history
+get logs in time order (:func:`ordered_log`), which cost a range shuffle.
 
 Topics: clicks go to ``t_click``, order lines as CSV to ``t_order``, enriched
 order lines to ``t_order2`` and order lines as JSON to ``t_order3``.
@@ -12,12 +11,13 @@ order lines to ``t_order2`` and order lines as JSON to ``t_order3``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creditlens.functions.amounts import net_amount, zero_if_null
 from creditlens.functions.dates import second_text
 from creditlens.operators.keyed import stored_keyed_users
+from creditlens.operators.ranges import numbered, range_sorted
 from creditlens.session import work_dir
 from creditlens.sinks.messages import publish_messages, read_published
 from creditlens.sources.tables import read_table
@@ -32,11 +32,14 @@ def _no_key():
     return F.lit(None).cast("string").alias("key")
 
 
-def click_feed(clicks: DataFrame, time_ordered: bool = False) -> DataFrame:
+def _event_time(column: str, wanted: bool) -> list[Column]:
+    return [F.col(column).cast("timestamp_ntz").alias("event_time")] if wanted else []
+
+
+def click_feed(clicks: DataFrame, with_time: bool = False) -> DataFrame:
     """Keyed by uid; value ``yyyy-MM-dd HH:mm:ss,pid`` with a NULL pid sent as 0."""
-    if time_ordered:
-        clicks = clicks.orderBy("click_time")
     return clicks.select(
+        *_event_time("click_time", with_time),
         F.col("uid").cast("string").alias("key"),
         F.concat_ws(",", second_text("click_time"),
                     F.coalesce(F.col("pid").cast("string"), F.lit("0"))).alias("value"))
@@ -47,29 +50,26 @@ def _whole(c: str):
     return zero_if_null(F.col(c).cast("bigint")).cast("string")
 
 
-def order_csv_feed(orders: DataFrame, time_ordered: bool = False) -> DataFrame:
+def order_csv_feed(orders: DataFrame, with_time: bool = False) -> DataFrame:
     """Keyed by uid; value ``uid,price,discount`` with the amounts truncated
     toward zero to whole numbers and NULL sent as 0."""
-    if time_ordered:
-        orders = orders.orderBy("buy_time")
     return orders.select(
+        *_event_time("buy_time", with_time),
         F.col("uid").cast("string").alias("key"),
         F.concat_ws(",", F.col("uid").cast("string"), _whole("price"), _whole("discount")).alias("value"))
 
 
-def enriched_order_feed(orders: DataFrame, users: DataFrame, time_ordered: bool = False) -> DataFrame:
+def enriched_order_feed(orders: DataFrame, users: DataFrame, with_time: bool = False) -> DataFrame:
     """Unkeyed JSON ``{age, buy_time, sum}`` per order line of a known user.
 
     A NULL age is sent as 0 and the net amount as 0 when any of its inputs is NULL.
     """
     joined = orders.join(users.select("uid", "age"), "uid")
-    if time_ordered:
-        joined = joined.orderBy("buy_time")
     body = F.struct(
         zero_if_null("age").alias("age"),
         F.date_format("buy_time", "yyyy-MM-dd").alias("buy_time"),
         zero_if_null(net_amount(), 0.0).alias("sum"))
-    return joined.select(_no_key(), F.to_json(body).alias("value"))
+    return joined.select(*_event_time("buy_time", with_time), _no_key(), F.to_json(body).alias("value"))
 
 
 def order_json_feed(orders: DataFrame) -> DataFrame:
@@ -82,6 +82,11 @@ def order_json_feed(orders: DataFrame) -> DataFrame:
     return orders.select(_no_key(), F.to_json(body).alias("value"))
 
 
+def ordered_log(feed: DataFrame) -> DataFrame:
+    """(topic_offset, event_time, key, value): a feed made ``with_time`` in time order, its positions counted from 0."""
+    return numbered(range_sorted(feed, ["event_time", "key", "value"]), "topic_offset").select("topic_offset", "event_time", "key", "value")
+
+
 def _publish_and_read(spark: SparkSession, messages: DataFrame, topic: str, root: str | None,
                       records_per_file: int | None = None) -> DataFrame:
     root = root or work_dir(spark, "topics")
@@ -120,3 +125,15 @@ def publish_messages_job(spark: SparkSession, data_dir: str, root: str | None =
     publish_messages(messages, root, CLICK_TOPIC, batch_id=0)
     publish_messages(messages, root, CLICK_TOPIC, batch_id=0)
     return read_published(spark, root, CLICK_TOPIC)
+
+
+def ordered_message_log_job(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Publish the click, order and enriched order feeds as logs in time order, and return all of them."""
+    root = root or work_dir(spark, "ordered_topics")
+    orders = read_table(spark, data_dir, "t_order", ["uid", "buy_time", "price", "qty", "discount"])
+    feeds = {CLICK_TOPIC: click_feed(read_table(spark, data_dir, "t_click", ["uid", "click_time", "pid"]), with_time=True),
+             ORDER_CSV_TOPIC: order_csv_feed(orders, with_time=True),
+             ENRICHED_ORDER_TOPIC: enriched_order_feed(orders, stored_keyed_users(spark, data_dir, ["age"]), with_time=True)}
+    logs = [spark.read.parquet(publish_messages(ordered_log(feed), root, topic, extra=("topic_offset", "event_time"))).select(
+        F.lit(topic).alias("topic"), "topic_offset", "event_time", "key", "value") for topic, feed in feeds.items()]
+    return logs[0].unionByName(logs[1]).unionByName(logs[2])

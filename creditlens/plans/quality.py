@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from creditlens.functions.amounts import exact, round_cents
+from creditlens.functions.amounts import as_double, money, round_cents, total
 from creditlens.sources.tables import read_table
 
 FACT_TABLES = ["t_order", "t_loan", "t_click", "t_loan_sum"]
@@ -96,17 +96,19 @@ def loan_sum_reconciliation(loan_sums: DataFrame, loans: DataFrame,
     Both sums are exact DECIMAL, so rounding sees the true sum.  A NULL differs
     from any number.
     """
-    supplied = loan_sums.groupBy("uid").agg(F.sum(exact("loan_sum")).alias("supplied"),
+    supplied = loan_sums.groupBy("uid").agg(total(money("loan_sum")).alias("supplied"),
                                             F.count(F.lit(1)).alias("supplied_rows"))
     in_month = ((F.col("loan_time") >= F.lit(month_start).cast("timestamp_ntz"))
                 & (F.col("loan_time") < F.lit(month_end).cast("timestamp_ntz")))
     computed = (loans.filter(in_month).groupBy("uid")
-                .agg(F.sum(exact("loan_amount")).alias("computed")))
+                .agg(total(money("loan_amount")).alias("computed")))
     both = supplied.join(computed, "uid", "full")
-    differs = ~round_cents("supplied").eqNullSafe(round_cents("computed"))
+    large = F.coalesce(F.col("supplied.large"), F.col("computed.large")).isNotNull()
+    differs = F.when(large, ~as_double("supplied").eqNullSafe(as_double("computed"))).otherwise(
+        ~round_cents("supplied.exact").eqNullSafe(round_cents("computed.exact")))
     return both.filter(differs).select(
-        "uid", F.col("supplied").cast("double").alias("supplied"),
-        F.col("computed").cast("double").alias("computed"),
+        "uid", as_double("supplied").alias("supplied"),
+        as_double("computed").alias("computed"),
         F.coalesce("supplied_rows", F.lit(0)).cast("bigint").alias("supplied_rows"))
 
 

@@ -27,7 +27,7 @@ import sys
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from creditlens.functions.amounts import MONEY, exact, exact_net_amount
+from creditlens.functions.amounts import as_double, exceeds, money, net_money, total
 from creditlens.sources.tables import read_table
 
 OUTSPENDERS_MONTHLY = "outspenders_monthly"
@@ -89,14 +89,13 @@ def monthly_segments(orders: DataFrame, loan_sums: DataFrame, min_borrowed: floa
     all NULL has no discount sum and does not qualify; +d and -d cancel.
     """
     per_user = (orders.groupBy("uid")
-                .agg(F.sum(exact_net_amount()).alias("spent"),
-                     F.sum(exact("discount")).alias("discounts")))
+                .agg(total(net_money()).alias("spent"),
+                     total(money("discount")).alias("discounts")))
     borrowed = (loan_sums.groupBy("uid")
-                .agg(F.sum(exact("loan_sum")).alias("borrowed")))
+                .agg(total(money("loan_sum")).alias("borrowed")))
     both = per_user.join(borrowed, "uid", "left")
-    threshold = F.lit(min_borrowed).cast(MONEY)
-    outspends = (F.col("borrowed") > threshold) & (F.col("spent") > F.col("borrowed"))
-    avoids = (F.col("discounts") == 0) & F.col("borrowed").isNull()
+    outspends = exceeds("borrowed", money(F.lit(float(min_borrowed)))) & exceeds("spent", "borrowed")
+    avoids = (as_double("discounts") == 0) & as_double("borrowed").isNull()
     labels = F.array(F.when(outspends, F.lit(OUTSPENDERS_MONTHLY)),
                      F.when(avoids, F.lit(NEVER_DISCOUNTED)))
     return both.select(F.explode(F.array_compact(labels)).alias("segment"), "uid")
@@ -126,12 +125,11 @@ def outspenders_itemized(orders: DataFrame, loans: DataFrame, min_borrowed: floa
     """Users whose individual loans sum to more than ``min_borrowed`` and whose
     spend (NULL price as 0) exceeds that sum.  Rejected rows do not count."""
     spent = (orders.filter(F.col("qty").isNotNull() & F.col("discount").isNotNull())
-             .groupBy("uid").agg(F.sum(exact_net_amount(missing_price="zero")).alias("spent")))
+             .groupBy("uid").agg(total(net_money(missing_price="zero")).alias("spent")))
     borrowed = (loans.filter(F.col("loan_amount").isNotNull())
-                .groupBy("uid").agg(F.sum(exact("loan_amount")).alias("borrowed")))
-    threshold = F.lit(min_borrowed).cast(MONEY)
+                .groupBy("uid").agg(total(money("loan_amount")).alias("borrowed")))
     return (spent.join(borrowed, "uid")
-            .filter((F.col("borrowed") > threshold) & (F.col("spent") > F.col("borrowed")))
+            .filter(exceeds("borrowed", money(F.lit(float(min_borrowed)))) & exceeds("spent", "borrowed"))
             .select("uid"))
 
 
@@ -150,36 +148,26 @@ def all_segments(orders: DataFrame, loans: DataFrame, loan_sums: DataFrame,
     so each table is scanned once and shuffled once (after map-side
     combining), however many segments are derived.
     """
-    money = MONEY
-    null_m = F.lit(None).cast(money)
-    null_i = F.lit(None).cast("int")
-    names = ["uid", "spent_m", "discounts", "spent_i", "full_price", "borrowed_i", "has_loan", "borrowed_m"]
+    names = ["spent_m", "discounts", "spent_i", "full_price", "borrowed_i", "has_loan", "borrowed_m"]
 
     def shaped(df: DataFrame, **cols) -> DataFrame:
-        defaults = {"spent_m": null_m, "discounts": null_m, "spent_i": null_m, "full_price": null_i,
-                    "borrowed_i": null_m, "has_loan": null_i, "borrowed_m": null_m}
-        return df.select(F.col("uid"), *[cols.get(n, defaults[n]).alias(n) for n in names[1:]])
+        return df.select("uid", *[cols.get(n, F.lit(None)).alias(n) for n in names])
 
     counted_line = F.col("qty").isNotNull() & F.col("discount").isNotNull()
     rows = (
-        shaped(orders, spent_m=exact_net_amount(), discounts=exact("discount"),
-               spent_i=F.when(counted_line, exact_net_amount(missing_price="zero")),
+        shaped(orders, spent_m=net_money(), discounts=money("discount"),
+               spent_i=F.when(counted_line, net_money(missing_price="zero")),
                full_price=F.when(F.col("discount") == 0, F.lit(1)))
-        .unionByName(shaped(loans, borrowed_i=exact("loan_amount"), has_loan=F.lit(1)))
-        .unionByName(shaped(loan_sums, borrowed_m=exact("loan_sum")))
+        .unionByName(shaped(loans, borrowed_i=money("loan_amount"), has_loan=F.lit(1)))
+        .unionByName(shaped(loan_sums, borrowed_m=money("loan_sum")))
     )
-    per_user = rows.groupBy("uid").agg(
-        F.sum("spent_m").alias("spent_m"), F.sum("discounts").alias("discounts"),
-        F.sum("spent_i").alias("spent_i"), F.max("full_price").alias("full_price"),
-        F.sum("borrowed_i").alias("borrowed_i"), F.max("has_loan").alias("has_loan"),
-        F.sum("borrowed_m").alias("borrowed_m"), F.count("borrowed_m").alias("loan_sum_rows"))
-    m_min, i_min = F.lit(monthly_min).cast(money), F.lit(itemized_min).cast(money)
+    per_user = rows.groupBy("uid").agg(*[
+        (F.max(n) if n in ("full_price", "has_loan") else total(n)).alias(n) for n in names])
+    m_min, i_min = money(F.lit(float(monthly_min))), money(F.lit(float(itemized_min)))
     labels = F.array(
-        F.when((F.col("borrowed_m") > m_min) & (F.col("spent_m") > F.col("borrowed_m")),
-               F.lit(OUTSPENDERS_MONTHLY)),
-        F.when((F.col("discounts") == 0) & (F.col("loan_sum_rows") == 0), F.lit(NEVER_DISCOUNTED)),
-        F.when((F.col("borrowed_i") > i_min) & (F.col("spent_i") > F.col("borrowed_i")),
-               F.lit(OUTSPENDERS_ITEMIZED)),
+        F.when(exceeds("borrowed_m", m_min) & exceeds("spent_m", "borrowed_m"), F.lit(OUTSPENDERS_MONTHLY)),
+        F.when((as_double("discounts") == 0) & as_double("borrowed_m").isNull(), F.lit(NEVER_DISCOUNTED)),
+        F.when(exceeds("borrowed_i", i_min) & exceeds("spent_i", "borrowed_i"), F.lit(OUTSPENDERS_ITEMIZED)),
         F.when((F.col("full_price") == 1) & F.col("has_loan").isNull(), F.lit(FULL_PRICE)))
     return per_user.select(F.explode(F.array_compact(labels)).alias("segment"), "uid")
 

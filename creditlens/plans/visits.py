@@ -242,3 +242,42 @@ SELECT coalesce(u.contentid, t.contentid) AS contentid,
        CASE WHEN u.contentid IS NOT NULL THEN u.title ELSE t.title END AS title
 FROM t FULL OUTER JOIN u ON t.contentid = u.contentid
 """
+
+
+# Distinct visits, visitors and addresses per day, country and province on three levels.
+REGION_TRAFFIC_SQL = """
+WITH v AS (
+  SELECT strftime(visit_time, '%Y-%m-%d') AS day, c.id AS country_id, p.id AS province_id, visit_id, uid, ip FROM page_visit v
+  LEFT JOIN (SELECT value, CAST(max(id) AS INT) AS id FROM common_dimension WHERE type = 'country' GROUP BY 1) c ON v.country = c.value
+  LEFT JOIN (SELECT value, CAST(max(id) AS INT) AS id FROM common_dimension WHERE type = 'province' GROUP BY 1) p ON v.province = p.value)
+SELECT day, 'all' AS level, CAST(NULL AS INT) AS country_id, CAST(NULL AS INT) AS province_id,
+       count(DISTINCT visit_id) AS pv, count(DISTINCT uid) AS uv, count(DISTINCT ip) AS ip FROM v GROUP BY day
+UNION ALL
+SELECT day, 'country', country_id, NULL, count(DISTINCT visit_id), count(DISTINCT uid), count(DISTINCT ip) FROM v GROUP BY day, country_id
+UNION ALL
+SELECT day, 'province', country_id, province_id, count(DISTINCT visit_id), count(DISTINCT uid), count(DISTINCT ip)
+FROM v GROUP BY day, country_id, province_id
+"""
+
+
+def traffic_by_region(visits: DataFrame, dimension: DataFrame) -> DataFrame:
+    """(day, level, country_id, province_id, pv, uv, ip) per day, per country and per province.
+
+    All levels are counted in one pass.  Visits from unknown places form a group with a NULL id, which the
+    grouping's own number tells from ids that a level doesn't use.  A name with several ids gets the largest.
+    """
+    located = visits
+    for kind in ("country", "province"):
+        ids = dimension.where(F.col("type") == kind).groupBy(F.col("value").alias(f"_{kind}")).agg(F.max("id").alias(f"{kind}_id"))
+        located = located.join(ids, F.col(kind) == F.col(f"_{kind}"), "left")
+    daily = located.select(day_text("visit_time").alias("day"), "country_id", "province_id", "visit_id", "uid", F.col("ip").alias("address"))
+    keys = [F.col(c) for c in ("day", "country_id", "province_id")]
+    level = F.when(F.grouping("country_id") == 1, "all").when(F.grouping("province_id") == 1, "country").otherwise("province")
+    return daily.groupingSets([keys[:1], keys[:2], keys], *keys).agg(
+        level.alias("level"), F.count_distinct("visit_id").alias("pv"), F.count_distinct("uid").alias("uv"),
+        F.count_distinct("address").alias("ip")).select("day", "level", "country_id", "province_id", "pv", "uv", "ip")
+
+
+def region_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
+    visits = read_table(spark, data_dir, "page_visit", ["visit_id", "uid", "visit_time", "ip", "country", "province"])
+    return traffic_by_region(visits, read_table(spark, data_dir, "common_dimension"))

@@ -14,6 +14,7 @@ Messages are ``key string, value string``; ``key`` may be NULL.
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,17 +32,14 @@ def batch_path(root: str, topic: str, batch_id: int) -> str:
 
 def publish_messages(messages: DataFrame, root: str, topic: str, batch_id: int = 0,
                      sink_format: str = "parquet", options: dict[str, str] | None = None,
-                     records_per_file: int | None = None, time_ordered_by: str | None = None) -> str:
+                     records_per_file: int | None = None, extra: Sequence[str] = ()) -> str:
     """Publish ``messages`` (key, value) once per ``batch_id``.
 
-    ``time_ordered_by`` sorts by that column first, for consumers that need
-    global order; parallel writers otherwise give none.  ``records_per_file``
-    splits each task's output into files of at most that many messages.
+    A message folder also keeps the columns named in ``extra``, such as a log's positions.
+    ``records_per_file`` splits each task's output into files of at most that many messages.
     Returns the batch folder (or the topic, for a broker).
     """
-    if time_ordered_by:
-        messages = messages.orderBy(time_ordered_by)
-    payload = messages.select(F.col("key").cast("string"), F.col("value").cast("string"))
+    payload = messages.select(*(extra if sink_format != "kafka" else ()), F.col("key").cast("string"), F.col("value").cast("string"))
     if sink_format == "kafka":
         (payload.write.format("kafka").options(**(options or {}))
          .option("topic", topic).save())

@@ -9,6 +9,8 @@ shared checkpoint folder; pass the same ones again to resume.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -150,6 +152,37 @@ def stream_enriched_spend(spark: SparkSession, data_dir: str, store: str | None
     return _enriched_rows(store, spark)
 
 
+def stream_clicks_by_minute(spark: SparkSession, data_dir: str, store: str | None = None,
+                            checkpoint: str | None = None) -> DataFrame:
+    """Clicks per event minute and page from the raw click topic; NULL messages go to a quarantine table.
+
+    No message is too late to count, so the counts stay in the stream's state.
+    """
+    store, cp = _paths(spark, "stream_clicks_by_minute", store)
+    messages = _topic_stream(spark, data_dir, "t_click")
+    _await(_start_with_quarantine("t_click", messages, totals.minute_click_totals(messages), totals.minute_counters(), store, checkpoint or cp))
+    minute = F.substring_index("field", "|", 1)
+    return counters.read_counters(spark, store, [totals.MINUTE_HASH]).select(
+        F.when(minute != "", minute).cast("timestamp_ntz").alias("minute"),
+        F.substr("field", F.length(minute) + 2).alias("pid"), F.col("value").cast("bigint").alias("clicks"))
+
+
+def totals_to_hash_store(spark: SparkSession, topic_log: str, user_ages: DataFrame, client_factory: Callable[[], object],
+                         checkpoint: str) -> DataFrame:
+    """Bring the three running totals in an outside store of hashes up to date, and return what it holds.
+
+    ``client_factory`` makes a client of the store (see :func:`creditlens.sinks.counters.redis_writer`).
+    Run it again with the same ``checkpoint`` to go on where it stopped.
+    """
+    topic = lambda name: distinct_offsets(read_topic_log(spark, topic_log, name))
+    jobs = [(totals.page_click_totals(topic("t_click")), totals.click_counters()),
+            (totals.spend_by_age_totals(topic("t_order3"), user_ages), totals.spend_counters()),
+            (totals.enriched_spend_totals(topic("t_order2")), totals.enriched_counters())]
+    _await([totals.run_to_counters(values, spec, counters.redis_writer(client_factory, spec.hash_key), f"{checkpoint}/{i}")
+            for i, (values, spec) in enumerate(jobs)])
+    return counters.read_hashes(spark, client_factory, [spec.hash_key for _, spec in jobs])
+
+
 def read_counters(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Run the three running-total streams to completion on one store and
     return every counter: (hash_key, field, value)."""
@@ -252,6 +285,15 @@ p AS (SELECT string_split(regexp_replace(value, ',+$', ''), ',') AS f FROM m WHE
 SELECT CASE WHEN len(f) = 2 THEN f[2] ELSE '0' END AS pid, count(*) AS clicks FROM p GROUP BY 1
 """
 
+# Clicks per event minute and page text over the distinct non-NULL click messages.
+STREAM_CLICKS_BY_MINUTE_SQL = f"""
+WITH m AS ({_DISTINCT_MESSAGES.format(topic='t_click')}),
+p AS (SELECT string_split(regexp_replace(value, ',+$', ''), ',') AS f FROM m WHERE value IS NOT NULL)
+SELECT date_trunc('minute', CASE WHEN regexp_full_match(f[1], '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}')
+                                 THEN TRY_CAST(f[1] AS TIMESTAMP) END) AS minute,
+       CASE WHEN len(f) = 2 THEN f[2] ELSE '0' END AS pid, count(*) AS clicks FROM p GROUP BY 1, 2
+"""
+
 # DuckDB: ``j`` is the message text when it is valid JSON, else NULL.
 _GUARDED = "SELECT *, CASE WHEN json_valid(value) THEN value END AS j FROM m"
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from creditlens.plans import segments
 from tests.oracle import assert_same_rows
@@ -77,3 +78,17 @@ def test_one_pass_segments_equal_the_separate_ones(spark, request, which):
     apart |= {("any_full_price_non_borrowers", r.uid)
               for r in segments.any_full_price_non_borrowers(orders, loans).collect()}
     assert together == apart and together
+
+
+def test_amounts_beyond_exact_money_count(spark):
+    orders = spark.createDataFrame([(1, 1e18, 1, 0.0), (1, 2.0, 1, 0.0), (2, 5e17, 1_000_000_000, 0.0), (3, 3.0, 1, 1e19), (4, 5.0, 1, 0.0)],
+                                   "uid long, price double, qty int, discount double")
+    loans = spark.createDataFrame([(i, None, amount) for i, amount in ((1, 1e18), (2, 3e18), (3, 1.0), (4, 3.0))],
+                                  "uid long, loan_time timestamp_ntz, loan_amount double")
+    sums = loans.select("uid", F.col("loan_amount").alias("loan_sum"))
+    # 1e18 + 2 is 1e18 as a DOUBLE.
+    expected = {(name, uid) for name in (segments.OUTSPENDERS_MONTHLY, segments.OUTSPENDERS_ITEMIZED) for uid in (2, 4)}
+    found = {tuple(r) for r in segments.all_segments(orders, loans, sums).collect()}
+    assert found == expected
+    assert {r.uid for r in segments.outspenders_monthly(orders, sums).collect()} == {2, 4}
+    assert {r.uid for r in segments.outspenders_itemized(orders, loans).collect()} == {2, 4}

@@ -67,6 +67,16 @@ def test_only_whole_json_objects_count(spark):
     assert [r.reason for r in rows] == ["not a JSON object"] * len(bad)
 
 
+def test_no_message_makes_a_total_infinite(spark):
+    # Made-up payloads with numbers that are none, or too large.
+    bad = ["NaN", '"NaN"', "Infinity", '"Infinity"', "-Infinity", '"-INF"', "1e400", "1e300"]
+    orders = [f'{{"uid":"7","price":{v},"qty":1,"discount":0}}' for v in bad] + [f'{{"uid":"7","price":1,"qty":1,"discount":{v}}}' for v in bad]
+    rows = decode.decode_order_events(spark.createDataFrame([(v,) for v in orders], "value string")).collect()
+    assert [r.reason is None for r in rows] == [False] * len(orders)
+    sums = [f'{{"age":25,"sum":{v}}}' for v in [*bad, "2"]]
+    assert totals.enriched_spend_totals(spark.createDataFrame([(v,) for v in sums], "value string")).collect()[0].total == 2
+
+
 def test_each_message_is_parsed_once(spark):
     df = spark.createDataFrame([("{}",)], "value string")
     accepted = decode.decode_order_events(df).filter(F.col("reason").isNull()).select("uid", "amount")
@@ -96,6 +106,21 @@ def test_click_messages_edge_cases(spark):
     assert got[-1][2] == "null value"
 
 
+def test_click_minutes(spark):
+    # Made-up first fields: only real dates and times in the exact form count.
+    values = {"2016-11-02 10:07:59,4": "10:07", "2016-11-02 10:07:59,4,,": "10:07", "2016-02-30 10:07:59,4": None, "2016-11-02 24:00:00,1": None,
+              "2016-11-02 10:07,4": None, " 2016-11-02 10:07:59,4": None, "2016-11-02 10:07:59\n,4": None, "2016-11-02T10:07:59,4": None, "": None, ",": None}
+    df = spark.createDataFrame([(v,) for v in values], "value string")
+    got = {r.value: r.minute and r.minute.strftime("%H:%M") for r in df.select("value", decode.click_minute().alias("minute")).collect()}
+    assert got == values
+
+
+def test_minute_counts_survive_a_restart(spark, sf0001, scratch):
+    first = sorted(map(str, jobs.stream_clicks_by_minute(spark, sf0001, f"{scratch}/store", f"{scratch}/cp").collect()))
+    again = jobs.stream_clicks_by_minute(spark, sf0001, f"{scratch}/store", f"{scratch}/cp")
+    assert sorted(map(str, again.collect())) == first and first
+
+
 def test_order_event_rejects(spark):
     # Made-up JSON order events: one valid, the rest malformed in one way each.
     df = spark.createDataFrame([
