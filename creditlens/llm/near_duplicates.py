@@ -98,10 +98,16 @@ def _across_components(sets: DataFrame, labels: DataFrame, percent: int) -> Data
     placed = each.join(held, "shingle").withColumn(
         "place", F.col("n") - F.count("*").over(in_doc) + F.row_number().over(in_doc.orderBy("held_by", "shingle")))
     leading = placed.where((F.col("n_components") > 1) & (100 * (F.col("n") - F.col("place") + 1) >= percent * F.col("n")))
-    side = lambda name, rows: rows.select("shingle", *(F.col(c).alias(f"{c}_{name}") for c in ("doc_id", "component", "n", "place")))
-    room = 1 + F.least(F.col("n_a") - F.col("place_a"), F.col("n_b") - F.col("place_b"))
+    leading = stored(leading.select("shingle", "doc_id", "component", "main", "n", "place"))
+    fits = (100 + percent) * (1 + F.least(F.col("n_a") - F.col("place_a"), F.col("n_b") - F.col("place_b"))) >= percent * (F.col("n_a") + F.col("n_b"))
+    side = lambda name, rows: rows.select("shingle", *(F.col(c).alias(f"{c}_{name}") for c in rows.columns if c != "shingle"))
+    # Documents from one template share a shingle at the same few places.  If no two of these leave enough room,
+    # none of the documents is alike enough to another, and no pairs of them are formed.
+    places = leading.select("shingle", "n", "place").distinct()
+    able = side("a", places).join(side("b", places), "shingle").where(fits).select("shingle", F.col("n_a").alias("n"), F.col("place_a").alias("place")).distinct()
+    leading = leading.join(able, ["shingle", "n", "place"])
     return side("a", leading.where("component != main")).join(side("b", leading), "shingle").where(
-        (F.col("component_a") != F.col("component_b")) & ((100 + percent) * room >= percent * (F.col("n_a") + F.col("n_b")))).select(
+        (F.col("component_a") != F.col("component_b")) & fits).select(
         F.least("doc_id_a", "doc_id_b").alias("a"), F.greatest("doc_id_a", "doc_id_b").alias("b")).distinct()
 
 

@@ -15,13 +15,12 @@ import xxhash
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from creditlens.llm import bpe, html_text, simhash, toxicity
+from creditlens.llm import bpe, html_text, near_duplicates as near, simhash, toxicity
 from creditlens.llm.components import components
 from creditlens.llm.exact_duplicates import exact_duplicates
 from creditlens.llm.fingerprints import fingerprints, likeness
 from creditlens.llm.licenses import scan_licenses
 from creditlens.llm.mixing import mix_sources, mixed_documents
-from creditlens.llm.near_duplicates import near_duplicates
 from creditlens.llm.repeated_passages import remove_repeated_passages
 from creditlens.llm.sanitise import personal_data, sanitised
 from creditlens.llm.stored import stored
@@ -93,10 +92,20 @@ def test_near_duplicates_match_all_pairs(docs, texts, words, percent):
         parts = re.findall(r"[^ \t-\r]+", re.sub("[A-Z]", lambda m: m[0].lower(), text))
         sets[i] = {tuple(parts[k:k + words]) for k in range(max(1, len(parts) - words + 1))} if parts else set()
     component = smallest_reachable(sets, lambda a, b: bool(sets[a]) and 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b]))
-    got = by_id(near_duplicates(docs, words=words, percent=percent))
+    got = by_id(near.near_duplicates(docs, words=words, percent=percent))
     assert {i: (r.n_shingles, r.component_id) for i, r in got.items()} == {i: (len(sets[i]), component[i]) for i in sets}
 
 
+def test_documents_of_one_template_form_no_pairs(spark):
+    # Made-up texts: a common template with four words of their own each, so none is alike enough to another.
+    rows = [(i, " ".join(f"own{i}x{k}" if k % 25 == 12 else f"word{k}" for k in range(100))) for i in range(400)]
+    sets = stored(near.full_sets(spark.createDataFrame(rows, "doc_id long, text string"), 5))
+    labels = sets.select("doc_id", F.col("doc_id").alias("component"))
+    assert near._across_components(sets, labels, 80).count() == 0
+    joined = near._across_components(sets, labels, 60)
+    assert joined.count() == 400 * 399 // 2
+
+
 def test_simhash_links_match_all_pairs(spark, docs, texts):
     # Made-up texts from few words, so that many fingerprints are close without being equal.
     rng = random.Random(11)
@@ -321,7 +330,7 @@ def test_corpus_keeps_rows_without_identifiers_and_one_of_repeated_rows(spark, s
     assert collections.Counter(left) == collections.Counter([rows[0], *rows[2:5]])
 
 
-@pytest.mark.parametrize("operator", [exact_duplicates, near_duplicates, remove_repeated_passages, mix_sources, scan_licenses, personal_data,
+@pytest.mark.parametrize("operator", [exact_duplicates, near.near_duplicates, remove_repeated_passages, mix_sources, scan_licenses, personal_data,
                                       simhash.similar_documents])
 def test_empty_tables(spark, operator):
     assert operator(spark.createDataFrame([], SCHEMA)).count() == 0
