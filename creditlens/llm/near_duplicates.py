@@ -2,7 +2,7 @@
 
 One permutation of the shingle hashes fills all bins of a signature, and optimal densification fills
 the bins left empty.  Bands of bins are buckets.  Within a bucket every document is paired with one
-hub only, so a bucket of n documents yields n - 1 candidates, each confirmed on the full shingle sets.
+central hub only, so a bucket of n documents yields n - 1 candidates, each confirmed on the full shingle sets.
 
 A star misses a link between two documents that are both unlike the hub.  Such a pair lies in a bucket
 whose documents have ended up in different components, so the documents of those buckets are joined
@@ -128,11 +128,16 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     # Documents with the same shingles need one comparison: from here on, the first stands for all.
     classes = stored(sketched.where("n_shingles > 0").groupBy(*name).agg(F.min("doc_id").alias("first")))
     firsts = sketched.join(classes.select(F.col("first").alias("doc_id")), "doc_id").select("doc_id", F.explode("bands").alias("bucket"))
-    hubs = stored(firsts.groupBy("bucket").agg(F.min("doc_id").alias("hub"), F.count("*").alias("n")).where("n > 1").drop("n"))
-    members = stored(firsts.join(hubs, "bucket"))
+    shared = stored(firsts.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1"))
+    held = stored(firsts.join(shared, "bucket"))
+    # The hub of a bucket is the document that meets most others in all of its buckets: of edited copies, the
+    # one that was edited least.  Few documents of the group are then unlike the hub.
+    met = held.groupBy("doc_id").agg(F.sum("n").alias("met"))
+    hubs = held.join(met, "doc_id").groupBy("bucket").agg(F.max_by("doc_id", F.struct("met", -F.col("doc_id"))).alias("hub"))
+    members = stored(held.drop("n").join(hubs, "bucket"))
 
     sets = stored(full_sets(texts.join(members.select("doc_id").distinct(), "doc_id", "left_semi"), words))
-    stars = members.where("hub != doc_id").select(F.col("hub").alias("a"), F.col("doc_id").alias("b")).distinct()
+    stars = members.where("hub != doc_id").select(F.least("hub", "doc_id").alias("a"), F.greatest("hub", "doc_id").alias("b")).distinct()
     links = stored(_confirmed(stars, sets, percent))
     found = components(links).withColumnRenamed("id", "doc_id")
 
