@@ -97,17 +97,22 @@ def spend_around_loans(loans: DataFrame, orders: DataFrame, days: int = 14) -> D
         "day_offset", "loans", F.coalesce("buying", F.lit(0)).alias("buying"), spent.alias("spent"), (spent / F.col("loans")).alias("spent_per_loan"))
 
 
+def user_facts(users: DataFrame, orders: DataFrame, loans: DataFrame, clicks: DataFrame) -> DataFrame:
+    """(uid, kind, day, amount) of all rows: ``user`` without day and amount, ``loan``, ``order`` with its net amount, ``click``."""
+    nothing = F.lit(None)
+    shaped = lambda df, kind, time=nothing, amount=nothing: df.select(
+        "uid", F.lit(kind).alias("kind"), time.cast("date").alias("day"), amount.cast("double").alias("amount"))
+    return (shaped(users, "user").unionByName(shaped(loans, "loan", F.col("loan_time"), F.col("loan_amount")))
+            .unionByName(shaped(orders, "order", F.col("buy_time"), net_amount())).unionByName(shaped(clicks, "click", F.col("click_time"))))
+
+
 def loan_training_months(users: DataFrame, orders: DataFrame, loans: DataFrame, clicks: DataFrame, months: Sequence[dt.date]) -> DataFrame:
     """A row per user and month, given by its first day: what was known at its start, and ``borrowed_next`` in it.
 
     Users and facts are reduced in a single aggregation by user, so there is one shuffle and no join, and a
     user with very many facts costs one row per task.
     """
-    nothing = F.lit(None)
-    shaped = lambda df, kind, time=nothing, amount=nothing: df.select(
-        "uid", F.lit(kind).alias("kind"), time.cast("date").alias("day"), amount.cast("double").alias("amount"))
-    facts = (shaped(users, "user").unionByName(shaped(loans, "loan", F.col("loan_time"), F.col("loan_amount")))
-             .unionByName(shaped(orders, "order", F.col("buy_time"), net_amount())).unionByName(shaped(clicks, "click", F.col("click_time"))))
+    facts = user_facts(users, orders, loans, clicks)
 
     def measures(start: dt.date) -> dict:
         of = lambda kind, since, until: (F.col("kind") == kind) & (F.col("day") >= since) & (F.col("day") < until)

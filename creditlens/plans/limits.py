@@ -1,4 +1,4 @@
-"""How much of their credit limits borrowers use."""
+"""How much of their credit limits borrowers use, and how the limits could be divided anew."""
 
 from __future__ import annotations
 
@@ -54,6 +54,37 @@ def credit_limit_use(loans: DataFrame, users: DataFrame) -> DataFrame:
         "uid", "month", "open_loans", "owed", (F.col("owed") / F.nullif("credit_limit", F.lit(0.0))).alias("limit_use"))
 
 
+def credit_limit_allocation(users: DataFrame, loans: DataFrame, cutoff: str) -> DataFrame:
+    """(uid, credit_limit, new_limit): the sum of all limits, divided by how often users borrowed before ``cutoff``.
+
+    Everybody gets one share and another for each earlier loan.  Who borrows often borrows again, and loans
+    differ far less in size than users in how many they take.
+    """
+    earlier = loans.where(F.col("loan_time") < F.lit(cutoff).cast("timestamp_ntz")).groupBy("uid").agg(F.count("*").alias("n"))
+    shares = users.select("uid", F.coalesce("credit_limit", F.lit(0.0)).alias("credit_limit")).join(earlier, "uid", "left").select(
+        "uid", "credit_limit", (1 + F.coalesce("n", F.lit(0))).alias("shares"))
+    total = shares.agg(F.greatest(F.sum("credit_limit"), F.lit(0.0)).alias("limits"), F.sum("shares").alias("all_shares"))
+    return shares.join(F.broadcast(total)).select(
+        "uid", "credit_limit", (F.col("limits") * F.col("shares") / F.col("all_shares")).alias("new_limit"))
+
+
+def limit_shortfall(limits: DataFrame, loan_sums: DataFrame) -> DataFrame:
+    """One row: what users borrowed beyond their limits, by the old (``before``) and the new ones (``after``)."""
+    demand = loan_sums.groupBy("uid").agg(F.sum("loan_sum").alias("demand"))
+    missing = lambda limit: F.coalesce(F.sum(F.greatest(F.col("demand") - F.col(limit), F.lit(0.0))), F.lit(0.0))
+    return limits.join(demand, "uid").agg(missing("credit_limit").alias("before"), missing("new_limit").alias("after"))
+
+
+def credit_limit_allocation_job(spark: SparkSession, data_dir: str, out: str | None = None, cutoff: str = "2016-11-01") -> DataFrame:
+    """Write the new limits and, to the table ``shortfall`` beside them, how they would have met November's loans."""
+    out = out or work_dir(spark, "credit_limit_allocation")
+    credit_limit_allocation(read_keyed_users(spark, data_dir, ["credit_limit"]), read_table(spark, data_dir, "t_loan", ["uid", "loan_time"]),
+                            cutoff).write.mode("overwrite").parquet(f"{out}/limits")
+    limits = spark.read.parquet(f"{out}/limits")
+    limit_shortfall(limits, read_table(spark, data_dir, "t_loan_sum", ["uid", "loan_sum"])).write.mode("overwrite").parquet(f"{out}/shortfall")
+    return limits
+
+
 def credit_limit_use_job(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Write the table of limit use and return it."""
     out = out or work_dir(spark, "credit_limit_use")

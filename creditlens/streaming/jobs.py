@@ -27,6 +27,8 @@ from creditlens.sources.tables import read_table, table_path
 from creditlens.streaming import decode, totals
 
 TOPIC_LOG = "topic_messages"
+#: The table of orders as they came in.
+ORDER_TABLE = "topic_partition int, topic_offset bigint, arrival_day date, uid bigint, price double, qty int, discount double"
 
 
 def _topic_stream(spark: SparkSession, data_dir: str, topics: str) -> DataFrame:
@@ -275,6 +277,39 @@ def quarantine_bad_messages(spark: SparkSession, data_dir: str, out: str | None
     return spark.read.parquet(out)
 
 
+def land_orders(messages: DataFrame, table: str, quarantine: str, checkpoint: str) -> StreamingQuery:
+    """Start appending JSON order events to a typed table, filed by ``arrival_day``, and those it can't hold to a quarantine.
+
+    Both are written from one pass over the stream, so each message is in exactly one of them.  Like
+    :func:`_start_appending`, a micro-batch has folders of its own, which a replay overwrites.
+    """
+    decoded = decode.decode_order_events(messages).withColumn("arrival_day", F.col("msg_time").cast("date"))
+    number = F.col("qty").try_cast("int")
+    reason = F.coalesce("reason", F.when(number.isNull(), F.lit("qty too large")))
+    rows = decoded.select("topic", "topic_partition", "topic_offset", "key", "value", "arrival_day", "uid", "price",
+                          number.alias("qty"), "discount", reason.alias("reason"))
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        landed = batch.where("reason is null").drop("topic", "key", "value", "reason")
+        # A file per day and topic partition: few small files after a pause, and several writers on a busy day.
+        landed.repartition("arrival_day", "topic_partition").write.mode("overwrite").partitionBy("arrival_day").parquet(f"{table}/batch={batch_id}")
+        batch.where("reason is not null").select("topic", "topic_partition", "topic_offset", "key", "value", "reason").write.mode(
+            "overwrite").parquet(f"{quarantine}/batch={batch_id}")
+        batch.unpersist()
+
+    return rows.writeStream.option("checkpointLocation", checkpoint).trigger(availableNow=True).foreachBatch(write).start()
+
+
+def land_order_stream(spark: SparkSession, data_dir: str, out: str | None = None, checkpoint: str | None = None) -> DataFrame:
+    """Keep the raw JSON order topic as the table ``orders`` in ``out``, with rejected messages in ``quarantine`` beside it."""
+    base = work_dir(spark, "land_order_stream")
+    out = (out or base).rstrip("/")
+    land_orders(_topic_stream(spark, data_dir, "t_order3"), f"{out}/orders", f"{out}/quarantine", checkpoint or f"{base}/checkpoint").awaitTermination()
+    columns = [field.split()[0] for field in ORDER_TABLE.split(", ")]
+    return spark.read.schema(ORDER_TABLE).parquet(f"{out}/orders").select(*columns)
+
+
 _DISTINCT_MESSAGES = ("SELECT DISTINCT topic, topic_partition, topic_offset, key, value "
                       "FROM topic_messages WHERE topic = '{topic}'")
 
@@ -310,6 +345,15 @@ _ENRICHED_OK = """
   AND json_type(j, '$.age') IS NOT NULL AND json_type(j, '$.age') <> 'NULL'
   AND json_type(j, '$.sum') IN ('DOUBLE', 'BIGINT', 'UBIGINT'), false)"""
 
+# The distinct valid JSON order events as numbers.
+LAND_ORDER_STREAM_SQL = f"""
+WITH m AS (SELECT DISTINCT topic_partition, topic_offset, msg_time, value FROM topic_messages WHERE topic = 't_order3'),
+g AS ({_GUARDED})
+SELECT topic_partition, topic_offset, CAST(msg_time AS DATE) AS arrival_day, CAST(trim(j->>'$.uid') AS BIGINT) AS uid,
+       CAST(j->>'$.price' AS DOUBLE) AS price, CAST(trunc(CAST(j->>'$.qty' AS DOUBLE)) AS INTEGER) AS qty, CAST(j->>'$.discount' AS DOUBLE) AS discount
+FROM g WHERE {_ORDER_EVENTS_OK}
+"""
+
 # Net spend per buyer age band over the distinct valid JSON order events.
 STREAM_SPEND_BY_AGE_SQL = f"""
 WITH users AS ({KEYED_USERS_SQL}),
