@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from creditlens.operators.keyed import KEYED_USERS_SQL, read_keyed_users
+from creditlens.operators.keyed import KEYED_USERS_SQL, read_keyed_users, stored_keyed_users
 from creditlens.plans import feeds
 from creditlens.session import work_dir
 from creditlens.sinks import counters
@@ -234,7 +234,7 @@ def enriched_spend_from_table(spark: SparkSession, data_dir: str, min_batches: i
     that stream in at least ``min_batches`` micro-batches."""
     base = work_dir(spark, "enriched_spend_from_table")
     orders = read_table(spark, data_dir, "t_order", ["uid", "buy_time", "price", "qty", "discount"])
-    feed = feeds.enriched_order_feed(orders, read_keyed_users(spark, data_dir, ["age"]))
+    feed = feeds.enriched_order_feed(orders, stored_keyed_users(spark, data_dir, ["age"]))
     per_trigger = _publish_for_stream(spark, feed, f"{base}/topics", feeds.ENRICHED_ORDER_TOPIC,
                                       orders.count(), min_batches)
     messages = read_published_stream(spark, f"{base}/topics", feeds.ENRICHED_ORDER_TOPIC, per_trigger)
@@ -271,6 +271,10 @@ def quarantine_bad_messages(spark: SparkSession, data_dir: str, out: str | None
     out = out or work_dir(spark, "quarantine")
     messages = distinct_offsets(read_topic_log(spark, table_path(data_dir, TOPIC_LOG),
                                                "t_click,t_order3,t_order2", stream=False))
+    # Redeliveries are told apart once; each topic's rules then read that topic only.
+    distinct = work_dir(spark, "distinct_messages")
+    messages.write.partitionBy("topic").parquet(distinct)
+    messages = spark.read.parquet(distinct)
     rejected = decode.rejects(messages).select(
         "topic", "topic_partition", "topic_offset", "key", "value", "reason")
     rejected.write.mode("overwrite").parquet(out)
