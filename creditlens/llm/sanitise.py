personal_data_spans: search for addresses and numbers only where they can stand

Symptom: Finding mail and IP addresses, card and phone numbers took about a third of the CPU time of the whole query.
Evidence: The stage that searches all texts used 126 CPU seconds over 0.51 GB; the patterns looked behind every single character, and texts without an @ or a + were searched for mail addresses and phone numbers, too.
Fix: Patterns that begin with a digit look behind only where there is a digit, and mail addresses and phone numbers are looked for only in texts that hold their sign; the matches are the same.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 970 -> 519 s, shuffle 0.31 -> 0.31 GB, spill 0.00 -> 0.00 GB, read 3.64 -> 3.04 GB, longest task 21 -> 11 s, peak JVM execution memory of a task 84 -> 84 MB; at 6 GB of input CPU 5918 -> 2766 s, shuffle 2.98 -> 2.98 GB, spill 0.00 -> 0.00 GB, read 36.40 -> 30.40 GB, longest task 48 -> 28 s, peak JVM execution memory of a task 470 -> 470 MB; with hot keys, at 0.6 GB of input CPU 441 -> 325 s, shuffle 0.27 -> 0.27 GB, spill 0.00 -> 0.00 GB, read 1.09 -> 0.91 GB, longest task 8 -> 5 s, peak JVM execution memory of a task 84 -> 84 MB.

@@ -21,13 +21,15 @@ from creditlens.llm.stored import stored
 #: look-behinds only keep long runs from being scanned again and again; they find what the plain forms
 #:   email [A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+     ip    [0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)
 #:   card  [0-9]([\x20-]?[0-9])+ of 13 to 19 digits              phone \+[0-9][\x20().0-9-]+[0-9]
-#: find from left to right.
+#: find from left to right.  What begins with a digit is only looked behind once a digit is found.
 FORMS = {
     "email": r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
-    "ip": r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++",
-    "card": r"(?<![0-9])(?<![0-9][\x20-])[0-9](?:[\x20-]?[0-9]){12,18}+(?![\x20-]?[0-9])",
+    "ip": r"[0-9](?<![0-9][0-9])[0-9]*+\.[0-9]++\.[0-9]++\.[0-9]++",
+    "card": r"[0-9](?<![0-9][0-9])(?<![0-9][\x20-][0-9])(?:[\x20-]?[0-9]){12,18}+(?![\x20-]?[0-9])",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
+#: A sign that every match of a form holds.  Texts without it need not be searched.
+SIGNS = {"email": "@", "phone": "+"}
 TERM = "term"
 #: Shared lines that are put down to chance.
 DISCOUNT = 1
@@ -40,6 +42,12 @@ BROADCAST_TERMS = 500_000
 WORD = r"[\p{L}\p{M}\p{N}_]++"
 
 
+def _form(kind: str, text: Column) -> Column:
+    """The pattern of a form; NULL, which finds nothing, for texts without its sign."""
+    form = F.lit(FORMS[kind])
+    return F.when(text.contains(SIGNS[kind]), form) if kind in SIGNS else form
+
+
 def _digits(value: Column) -> Column:
     return F.regexp_replace(value, "[^0-9]", "")
 
@@ -78,7 +86,7 @@ def _matches(texts: DataFrame, patterns: dict[str, Column]) -> DataFrame:
 
 
 def _entities(texts: DataFrame) -> DataFrame:
-    found = _matches(texts, {kind: F.lit(form) for kind, form in FORMS.items()})
+    found = _matches(texts, {kind: _form(kind, F.col("text")) for kind in FORMS})
     return found.where(_holds(F.col("kind"), F.col("value")))
 
 
@@ -88,8 +96,8 @@ def _valid(kind: str) -> Callable[[Column], Column]:
 
 def _values(line: Column) -> Column:
     """The entities in a line; no form reaches beyond one."""
-    return F.concat(*(F.filter(F.regexp_extract_all(line, F.lit(form), F.lit(0)), _valid(kind))
-                      for kind, form in FORMS.items()))
+    found = lambda kind: F.coalesce(F.regexp_extract_all(line, _form(kind, line), F.lit(0)), F.array().cast("array<string>"))
+    return F.concat(*(F.filter(found(kind), _valid(kind)) for kind in FORMS))
 
 
 def _worded(lines: DataFrame, *keep: str) -> DataFrame:

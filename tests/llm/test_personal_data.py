@@ -5,7 +5,9 @@ from __future__ import annotations
 import random
 import re
 
-from creditlens.llm.sanitise import personal_data, sanitised
+from pyspark.sql import functions as F
+
+from creditlens.llm.sanitise import FORMS, SIGNS, _form, personal_data, sanitised
 
 PLAIN = {"email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
          "card": r"[0-9]([\x20-]?[0-9])+", "phone": r"\+[0-9][\x20().0-9-]+[0-9]"}
@@ -30,6 +32,15 @@ def test_forms_match_plain_patterns(spark):
     assert got == expected and sum(map(len, expected.values())) > 1000
 
 
+def test_only_texts_with_a_sign_are_searched(spark):
+    texts = spark.createDataFrame([("call me",), ("at @ noon",), ("1 + 1",), (None,)], "text string")
+    got = {r.text: r for r in texts.select("text", *(_form(kind, F.col("text")).alias(kind) for kind in FORMS)).collect()}
+    for text, patterns in got.items():
+        for kind, form in FORMS.items():
+            searched = kind not in SIGNS or SIGNS[kind] in (text or "")
+            assert patterns[kind] == (form if searched else None)
+
+
 def test_words_of_copied_lines_disclose_nothing(spark):
     copies = [f"It was {word} who said that the old ferry in Zembla left before dawn, write to zed@corp.example if you dare" for word in ("saw", "can", "will", "dare")]
     rows = [(i, text) for i, text in enumerate([*copies, *(f"another note number {i} on the desk" for i in range(2000))])]
