personal_data_spans: find the words of the texts once

Symptom: Looking for terms that disclose an address split all texts into words three times and took most of the query's CPU time.
Evidence: Over 0.51 GB the pass over all lines used 148 CPU seconds and the later pass over all texts 75; a filter that Spark adds before an explode found every line's words a second time, and the last pass only looked up which texts hold the terms.
Fix: The explode no longer brings that filter about, and the words found in the lines are kept with their text's identifier, so that the texts holding a term are read from there.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 970 -> 519 s, shuffle 0.31 -> 0.31 GB, spill 0.00 -> 0.00 GB, read 3.64 -> 3.04 GB, longest task 21 -> 11 s, peak JVM execution memory of a task 84 -> 84 MB; at 6 GB of input CPU 5918 -> 2766 s, shuffle 2.98 -> 2.98 GB, spill 0.00 -> 0.00 GB, read 36.40 -> 30.40 GB, longest task 48 -> 28 s, peak JVM execution memory of a task 470 -> 470 MB; with hot keys, at 0.6 GB of input CPU 441 -> 325 s, shuffle 0.27 -> 0.27 GB, spill 0.00 -> 0.00 GB, read 1.09 -> 0.91 GB, longest task 8 -> 5 s, peak JVM execution memory of a task 84 -> 84 MB.

@@ -119,14 +119,14 @@ def _sized(terms: DataFrame) -> DataFrame:
 
 
 def disclosing_terms(texts: DataFrame, disclosure: float = DISCLOSURE) -> DataFrame:
-    """Terms that reveal an entity: ``term``.
+    """Terms that reveal an entity, and the texts that hold them: ``doc_id``, ``term``; once for each line.
 
     With n(t, e) lines that hold both, n(t) and n(e) that hold one, and N in all, the mutual information
     log(N (n(t, e) - DISCOUNT) / (n(t) n(e))) is compared with the entity's information content log(N / n(e)).
     So a term discloses an entity up to a certain n(t), which most words exceed in the lines with entities
     alone.  Only those that don't are looked for in all lines.
     """
-    lines = texts.select(F.explode(F.split("text", "\n")).alias("line"))
+    lines = texts.select("doc_id", F.explode(F.split("text", "\n")).alias("line"))
     near = lines.where(F.col("line").rlike("[0-9@]")).select(
         "line", _values(F.col("line")).alias("values")).where(F.size("values") > 0).distinct()
     without = F.regexp_replace("line", "|".join(f"(?:{form})" for form in FORMS.values()), " ")
@@ -140,15 +140,17 @@ def disclosing_terms(texts: DataFrame, disclosure: float = DISCLOSURE) -> DataFr
     spread = near_words.groupBy("term").agg(_n_lines().alias("n_near"))
     rare = stored(suspects.join(spread, "term").where("most >= n_near").select("term", "most"))
     if not rare.limit(1).count():
-        return rare.select("term")
-    found = _worded(lines).select("first", "last", F.explode("words").alias("term")).join(_sized(rare), "term")
-    return stored(found.groupBy("term").agg(_n_lines().alias("n_term"), F.first("most").alias("most")).where("n_term <= most").select("term"))
+        return texts.select("doc_id", F.lit("").alias("term")).where(F.lit(False))
+    # Before a plain explode, Spark drops lines without words, and finds all words twice for that.
+    words = _worded(lines, "doc_id").select("doc_id", "first", "last", F.explode_outer("words").alias("term"))
+    found = stored(words.join(_sized(rare), "term"))
+    terms = stored(found.groupBy("term").agg(_n_lines().alias("n_term"), F.first("most").alias("most")).where("n_term <= most").select("term"))
+    return found.join(_sized(terms), "term").select("doc_id", "term")
 
 
 def _term_spans(texts: DataFrame, terms: DataFrame) -> DataFrame:
-    words = F.explode(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(WORD), F.lit(0))))
     # Written out, so that Spark knows how small it is before it decides whether to shuffle the texts.
-    held = stored(texts.select("doc_id", words.alias("term")).join(_sized(terms), "term").groupBy("doc_id").agg(F.collect_list("term").alias("terms")))
+    held = stored(terms.groupBy("doc_id").agg(F.collect_set("term").alias("terms")))
     letter = WORD.removesuffix("++")
     pattern = F.concat(F.lit(f"(?iu)(?<!{letter})(?:"), F.array_join("terms", "|"), F.lit(f")(?!{letter})"))
     return _matches(texts.join(held, "doc_id").select("doc_id", "text", pattern.alias("pattern")), {TERM: F.col("pattern")})

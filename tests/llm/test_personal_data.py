@@ -7,6 +7,7 @@ import re
 
 from pyspark.sql import functions as F
 
+from creditlens.llm import sanitise
 from creditlens.llm.sanitise import FORMS, SIGNS, _form, personal_data, sanitised
 
 PLAIN = {"email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
@@ -47,3 +48,16 @@ def test_words_of_copied_lines_disclose_nothing(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     clean = {r.doc_id: r.text for r in sanitised(docs, personal_data(docs)).collect()}
     assert "Zembla" in clean[0] and "ferry" in clean[1] and "[EMAIL]" in clean[0]
+
+
+def test_words_of_all_lines_are_found_once(spark, monkeypatch):
+    plans, write = [], sanitise.stored
+    monkeypatch.setattr(sanitise, "stored", lambda df: plans.append(df._jdf.queryExecution().optimizedPlan().toString()) or write(df))
+    # Made-up notes: one name stands beside one made-up address only, in three different lines.
+    rows = [(1, "Quillon sits in room four, mail q@corp.example now"), (2, "ask the porter\n\nfor q@corp.example or call QUILLON at noon today"),
+            (3, "in March came quillon with a dog, says q@corp.example"), (4, None), (5, ""), (6, "?!\n..."), (7, "Quillons is another word")]
+    docs = spark.createDataFrame([*rows, *((i, f"note {i} is about the weather") for i in range(10, 2000))], "doc_id long, text string")
+    found = {r.doc_id: [r.text[s.start:s.end] for s in r.spans if s.kind == "term"] for r in personal_data(docs).join(docs, "doc_id").collect()}
+    assert [[word for word in found[i] if word.lower().startswith("quillon")] for i in range(1, 8)] == [["Quillon"], ["QUILLON"], ["quillon"], [], [], [], []]
+    # Once in the lines with addresses and once in all lines.
+    assert sum(plan.count("regexp_extract_all(lower(") for plan in plans) == 2
